@@ -53,6 +53,11 @@ PUBLISH_LOG_SCHEMA = _struct(
     ("published_at", TimestampType()),
 )
 
+def ddl(schema: StructType) -> str:
+    """DDL text (``name TYPE, ...``) of a flat schema."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
 INTERACTION_COLUMNS = [f.name for f in INTERACTION_CSV_SCHEMA.fields]
 INTERACTION_ALL_COLUMNS = [f.name for f in INTERACTIONS_SCHEMA.fields]
 
