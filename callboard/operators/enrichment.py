@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.expressions import duration_minutes, resolution_status
 from callboard.operators import cleaning
-from callboard.operators.joins import fits_broadcast, maybe_broadcast
+from callboard.operators.joins import fits_broadcast_all, maybe_broadcast
 from callboard.schemas import ENRICHED_COLUMNS, INTERACTION_COLUMNS
 
 _SUPERVISOR_TEAM = "__supervisor_team"
@@ -61,10 +61,11 @@ def enriched_interactions(interactions: DataFrame, agents: DataFrame,
     ``broadcast_*`` = None probes the raw dimension (an upper bound of the
     cleaned one) with :func:`fits_broadcast`.
     """
-    if broadcast_agents is None:
-        broadcast_agents = fits_broadcast(agents)
-    if broadcast_supervisors is None:
-        broadcast_supervisors = fits_broadcast(supervisors)
+    if broadcast_agents is None or broadcast_supervisors is None:
+        fits_agents, fits_supervisors = fits_broadcast_all([agents, supervisors])
+        broadcast_agents = fits_agents if broadcast_agents is None else broadcast_agents
+        broadcast_supervisors = (fits_supervisors if broadcast_supervisors is None
+                                 else broadcast_supervisors)
     return enrich(cleaning.clean_interactions(interactions),
                   cleaning.clean_agents(agents),
                   cleaning.clean_supervisors(supervisors),

@@ -20,19 +20,34 @@ BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 16
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes."""
+def _probe(df: DataFrame, tag: int, max_rows: int) -> DataFrame:
     width = F.lit(_ROW_OVERHEAD_BYTES)
     for field in df.schema.fields:
         if isinstance(field.dataType, StringType):
             width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 4
         else:
             width = width + 8
-    row = (df.limit(max_rows + 1)
-             .agg(F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes"))
-             .first())
-    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+    return (df.limit(max_rows + 1)
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum(width).cast("long").alias("bytes"))
+              .select(F.lit(tag).alias("tag"), "rows", "bytes"))
+
+
+def fits_broadcast_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> list[bool]:
+    """:func:`fits_broadcast` for several DataFrames, probed in one Spark job."""
+    if not dfs:
+        return []
+    probes = _probe(dfs[0], 0, max_rows)
+    for i, df in enumerate(dfs[1:], start=1):
+        probes = probes.unionByName(_probe(df, i, max_rows))
+    found = {r["tag"]: (r["rows"], r["bytes"] or 0) for r in probes.collect()}
+    return [found[i][0] <= max_rows and found[i][1] <= max_bytes for i in range(len(dfs))]
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes."""
+    return fits_broadcast_all([df], max_rows, max_bytes)[0]
 
 
 def maybe_broadcast(df: DataFrame, enabled: bool) -> DataFrame:

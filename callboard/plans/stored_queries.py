@@ -7,12 +7,13 @@ from what it stored, so the write is part of what the result shows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard import schemas
 from callboard.operators import cleaning, kpis
-from callboard.operators.joins import fits_broadcast
+from callboard.operators.joins import fits_broadcast_all
 from callboard.operators.validation import validate_interaction_lines
 from callboard.plans import incremental
 from callboard.plans.queries import enriched
@@ -99,7 +100,8 @@ def interaction_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns both tables read back, one row per line.
     """
     run = new_run_dir(spark, "interaction_csv_validation")
-    judged = validate_interaction_lines(read_table(spark, data_dir, "interaction_lines"))
+    judged = validate_interaction_lines(read_table(spark, data_dir, "interaction_lines")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     typed_cols = ["line_id", "source_file", "line_no", *schemas.INTERACTION_COLUMNS]
     storage.write_table(judged.where(F.col("status") == "valid").select(*typed_cols),
                         f"{run}/typed")
@@ -107,6 +109,7 @@ def interaction_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                         .select("line_id", "source_file", "line_no", "line", "reason"),
                         f"{run}/quarantine")
     typed_schema = judged.select(*typed_cols).schema
+    judged.unpersist()
     valid = (spark.read.schema(typed_schema).parquet(f"{run}/typed")
              .withColumn("status", F.lit("valid")).withColumn("reason", F.lit(None).cast("string")))
     bad = (spark.read.schema("line_id BIGINT, source_file STRING, line_no INT, line STRING, "
@@ -134,7 +137,7 @@ def enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:
     m = incremental.median_batch(inputs.interactions)
     agents = cleaning.clean_agents(inputs.agents)
     supervisors = cleaning.clean_supervisors(inputs.supervisors)
-    b_agents, b_sups = fits_broadcast(inputs.agents), fits_broadcast(inputs.supervisors)
+    b_agents, b_sups = fits_broadcast_all([inputs.agents, inputs.supervisors])
     early = inputs.interactions.where(F.col("batch_id") <= F.lit(m))
     late = inputs.interactions.where(F.col("batch_id") > F.lit(m))
     incremental.write_initial_enriched(path, early, agents, supervisors, b_agents, b_sups)
