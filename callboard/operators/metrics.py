@@ -112,10 +112,15 @@ def late_arrivals(clean: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 
 def publish_backlog(clean: DataFrame, publish_log: DataFrame) -> DataFrame:
-    """Clean interactions never published successfully, with failed attempts."""
-    log = publish_log.distinct()
-    published_ids = log.where(F.col("published_at").isNotNull()).select("interaction_id")
-    failures = (log.where(F.col("published_at").isNull())
+    """Clean interactions never published successfully, with failed attempts.
+
+    Only the failed log rows are de-duplicated on whole rows; successful
+    publications are reduced to their distinct ids, so the shuffles carry one
+    column of the log rather than all of it.
+    """
+    published_ids = (publish_log.where(F.col("published_at").isNotNull())
+                     .select("interaction_id").distinct())
+    failures = (publish_log.where(F.col("published_at").isNull()).distinct()
                 .groupBy("interaction_id").agg(F.count(F.lit(1)).alias("failed_attempts")))
     pending = clean.select("interaction_id", "agent_id", "batch_id", "ingested_at") \
         .join(published_ids, "interaction_id", "left_anti")
