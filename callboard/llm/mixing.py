@@ -57,7 +57,7 @@ def water_filled(sources: DataFrame, share: float = 1.0, max_epochs: float = MAX
     levels = sources.withColumn("fills_at", fills_at).withColumn("level", level)
     common = F.max("level").over(everything)
     target = F.when(F.col("weight") > 0, F.least(cap, F.coalesce(common * F.col("weight"), cap))).otherwise(0.0)
-    return levels.drop("fills_at", "level").withColumn("target", target)
+    return levels.withColumn("target", target).drop("fills_at", "level")
 
 
 def slice_of(key_cols: list[str], seed: int) -> Column:
