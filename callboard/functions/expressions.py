@@ -81,3 +81,12 @@ def sum_as_double(c) -> Column:
     of the rows; only the final conversion rounds.
     """
     return F.sum(_col(c).cast("decimal(38,0)")).cast("double")
+
+
+def utc_timestamp(text) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss`` with an optional fraction as a UTC instant.
+
+    One space or ``T`` separates date and time.  Other text gives NULL.
+    """
+    form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+    return F.when(_col(text).rlike(form), F.concat(_col(text), F.lit("Z")).try_cast("timestamp"))

@@ -1,7 +1,7 @@
 """Approximate reports: quantiles, distinct customers, heaviest agents.
 
 All three use fixed-size, mergeable per-group state (a quantile summary, a
-HyperLogLog++ sketch, a count), so they aggregate map-side and shuffle one
+theta sketch, a count), so they aggregate map-side and shuffle one
 small buffer per group per task, whatever the group's size.
 """
 
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 #: Relative rank error of the quantile summaries is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-#: Below this estimate a group's distinct count is recomputed exactly.
-EXACT_BELOW = 1_000
+#: Binary logarithm of the number of values that a distinct-count sketch holds.
+SKETCH_LOG_SIZE = 14
 
 
 def handling_time_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -27,31 +25,16 @@ def handling_time_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURA
                       F.col("q")[1].alias("p90"))
 
 
-def approx_distinct_customers(enriched: DataFrame, rsd: float = DISTINCT_RSD,
-                              exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_customers(interactions: DataFrame) -> DataFrame:
     """Per team: exact interactions and an estimate of distinct customers.
 
-    The estimate is a HyperLogLog++ sketch.  Teams whose estimate is below
-    ``exact_below`` are recounted exactly from the distinct (team, customer)
-    pairs of those teams only, which are few by construction, so small teams
-    get exact answers.
+    ``interactions`` has one row per interaction, with its ``team``.  The
+    estimate is exact as long as a sketch holds all its customers.
     """
-    interactions = enriched.select("team", "interaction_id").distinct() \
-        .groupBy("team").agg(F.count(F.lit(1)).alias("interactions"))
-    sketch = enriched.groupBy("team").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = sketch.where(F.col("estimate") < exact_below).select("team")
-    exact_small = (enriched.where(F.col("customer_id").isNotNull())
-                   .join(small, enriched["team"].eqNullSafe(small["team"]), "left_semi")
-                   .select("team", "customer_id").distinct()
-                   .groupBy("team").agg(F.count(F.lit(1)).alias("exact")))
-    joined = (sketch.join(interactions, sketch["team"].eqNullSafe(interactions["team"]))
-              .select(sketch["team"].alias("team"), "interactions", "estimate"))
-    joined = joined.join(exact_small, joined["team"].eqNullSafe(exact_small["team"]), "left") \
-        .select(joined["team"], "interactions",
-                F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-                .otherwise(F.col("estimate")).cast("long").alias("distinct_customers"))
-    return joined
+    sketch = F.theta_sketch_agg("customer_id", SKETCH_LOG_SIZE)
+    return interactions.groupBy("team").agg(
+        F.count(F.lit(1)).alias("interactions"),
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("distinct_customers"))
 
 
 def heavy_hitter_agents(clean: DataFrame, k: int = 10) -> DataFrame:

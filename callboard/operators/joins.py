@@ -1,9 +1,8 @@
 """Joins to dimension tables, broadcast only behind a size check.
 
-A dimension is broadcast only after a bounded probe shows it holds at most
-``max_rows`` rows and ``max_bytes`` bytes of payload.  The probe reads at most
-``max_rows + 1`` rows (a ``LIMIT`` below the aggregate), so it stays cheap
-even when the dimension turns out to be large.  Beyond the bound the join is
+A dimension is broadcast only after a count shows it holds at most ``max_rows``
+rows and ``max_bytes`` bytes of payload.  Tasks add up their own rows and send
+one row of totals each, whatever the size of the dimension.  Beyond the bound the join is
 left to Spark's shuffle joins, where adaptive execution splits skewed keys
 (such as the virtual-assistant agent) across tasks.
 """
@@ -14,32 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-#: Default probe bounds: far below executor memory on any real cluster.
+#: Default bounds: far below executor memory on any real cluster.
 BROADCAST_MAX_ROWS = 5_000_000
 BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 16
 
 
-def _probe(df: DataFrame, tag: int, max_rows: int) -> DataFrame:
+def _measured(df: DataFrame, tag: int) -> DataFrame:
     width = F.lit(_ROW_OVERHEAD_BYTES)
     for field in df.schema.fields:
         if isinstance(field.dataType, StringType):
             width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 4
         else:
             width = width + 8
-    return (df.limit(max_rows + 1)
-              .agg(F.count(F.lit(1)).alias("rows"), F.sum(width).cast("long").alias("bytes"))
-              .select(F.lit(tag).alias("tag"), "rows", "bytes"))
+    return (df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width).cast("long").alias("bytes"))
+            .select(F.lit(tag).alias("tag"), "rows", "bytes"))
 
 
 def fits_broadcast_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> list[bool]:
-    """:func:`fits_broadcast` for several DataFrames, probed in one Spark job."""
+    """:func:`fits_broadcast` for several DataFrames, measured in one Spark job."""
     if not dfs:
         return []
-    probes = _probe(dfs[0], 0, max_rows)
+    probes = _measured(dfs[0], 0)
     for i, df in enumerate(dfs[1:], start=1):
-        probes = probes.unionByName(_probe(df, i, max_rows))
+        probes = probes.unionByName(_measured(df, i))
     found = {r["tag"]: (r["rows"], r["bytes"] or 0) for r in probes.collect()}
     return [found[i][0] <= max_rows and found[i][1] <= max_bytes for i in range(len(dfs))]
 

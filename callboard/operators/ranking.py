@@ -7,6 +7,9 @@ contiguous slice of the global order.  Each task numbers its rows per group;
 a small table of per-task group counts gives the offset of each slice, and
 position = offset + local number.  The per-task counts have at most
 ``tasks x groups`` rows.
+
+The ranged rows are written to the checkpoint folder once, with the number of
+their slice.  Planning them twice could cut the two copies at different places.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callboard.session import checkpoint_root
+
 _PID, _LOCAL, _COUNT, _OFFSET = "__pid", "__local_pos", "__slice_rows", "__offset"
 
 
@@ -27,8 +32,9 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str],
     ``group_size_col``, when given, receives the number of rows in the group.
     """
     groups = [F.col(c) for c in group_cols]
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*[g.asc_nulls_first() for g in groups], *order)
-                .withColumn(_PID, F.spark_partition_id()))
+                .withColumn(_PID, F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PID, *group_cols).orderBy(*order)))
     slices = ranged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias(_COUNT))

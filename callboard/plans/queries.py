@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callboard.operators import approx, audits, cleaning, kpis, metrics
+from callboard.operators import approx, audits, cleaning, kpis, metrics, workload
 from callboard.operators.enrichment import enriched_interactions as _enrich
 from callboard.operators.enrichment import interactions_with_agents as _with_agents
 from callboard.operators.joins import fits_broadcast
@@ -203,8 +203,22 @@ def handling_time_quantiles(spark, data_dir):
 
 
 def approx_distinct_customers(spark, data_dir):
-    return approx.approx_distinct_customers(enriched(spark, data_dir))
+    return approx.approx_distinct_customers(interactions_with_agents(spark, data_dir))
 
 
 def heavy_hitter_agents(spark, data_dir):
     return approx.heavy_hitter_agents(_clean(spark, data_dir))
+
+
+# -- staffing -------------------------------------------------------------
+
+def repeat_contacts(spark, data_dir):
+    return workload.repeat_contacts(interactions_with_agents(spark, data_dir))
+
+
+def agent_hourly_load(spark, data_dir):
+    return workload.agent_hourly_load(_clean(spark, data_dir))
+
+
+def team_daily_backlog(spark, data_dir):
+    return workload.team_daily_backlog(interactions_with_agents(spark, data_dir))

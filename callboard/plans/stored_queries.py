@@ -28,7 +28,8 @@ DEFAULT_AGENT = "AG00000000"
 
 
 def write_enriched_by_team(spark: SparkSession, data_dir: str, path: str) -> None:
-    storage.write_partitioned(enriched(spark, data_dir), path, "team", sort_by="agent_id")
+    storage.write_partitioned(enriched(spark, data_dir), path, "team",
+                              sort_by=["agent_id", "interaction_id"], separate_files=True)
 
 
 def partitioned_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +123,18 @@ def interaction_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select(*cols).unionByName(bad.select(*cols))
 
 
-def interaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landing batch into a keyed store and read the merged table."""
-    store = new_run_dir(spark, "interaction_upsert") + "/interactions_keyed"
-    incremental.merge_landing_batches(read_table(spark, data_dir, "interactions"), store)
-    return incremental.read_keyed_store(spark, store)
+def interaction_upsert(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
+    """Merge the landing batches, some at a time and in order, into a keyed table."""
+    run = new_run_dir(spark, "interaction_upsert")
+    rows = read_table(spark, data_dir, "interactions")
+    first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is None:
+        return rows
+    step = (last - first) // deliveries + 1
+    for start in range(first, last + 1, step):
+        part = rows.where(F.col("batch_id").between(start, start + step - 1))
+        incremental.merge_landing_batches(part, f"{run}/merged", f"from-{start}")
+    return incremental.compact_merged(spark, f"{run}/merged", f"{run}/interactions")
 
 
 def enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:

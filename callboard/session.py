@@ -36,10 +36,6 @@ def build_session(master: str | None = None, app_name: str = "callboard",
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master and master.startswith("local"):
-        # One JVM: listing many partition folders on the driver beats a
-        # distributed listing job.
-        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

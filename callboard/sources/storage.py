@@ -105,17 +105,22 @@ def partition_value_filter(col: str, value: str | None) -> Column:
 def write_partitioned(df: DataFrame, path: str, partition_cols: str | Sequence[str],
                       sort_by: str | Sequence[str] | None = None, fmt: str = DEFAULT_FORMAT,
                       mode: str = "overwrite",
-                      max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+                      max_records_per_file: int = MAX_RECORDS_PER_FILE,
+                      separate_files: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols`` (a name or a list).
 
+    With ``separate_files`` the files of a partition hold ranges of the
+    ``sort_by`` columns that follow each other, so a reader of one value skips
+    the other files.  This samples ``df`` first.
+
     ``mode="overwrite"`` replaces every partition of the table;
     ``mode="append"`` only adds files.
     """
     parts = _as_list(partition_cols)
     order = parts + [c for c in _as_list(sort_by) if c not in parts]
-    laid_out = (to_partitioned_layout(df, parts)
-                .hint("rebalance", *parts)
-                .sortWithinPartitions(*order))
+    stored = to_partitioned_layout(df, parts)
+    dealt = stored.repartitionByRange(*order) if separate_files else stored.hint("rebalance", *parts)
+    laid_out = dealt.sortWithinPartitions(*order)
     (laid_out.write.format(fmt).mode(mode).partitionBy(*parts)
      .option("maxRecordsPerFile", max_records_per_file).save(path))
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from callboard import schemas
 from callboard.functions.expressions import micros_between, sum_as_double
+from callboard.operators.joins import fits_broadcast
 from callboard.operators.metrics import data_integrity
 from callboard.streaming.durable import LiveTablePublisher
 
@@ -90,13 +91,14 @@ class IntegrityRecompute:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
-        rows = batch.select(*schemas.INTERACTION_ALL_COLUMNS)
+        rows = batch.select(*schemas.INTERACTION_ALL_COLUMNS).persist()
         # Each epoch writes its own sub-folders, so a replayed epoch replaces
         # exactly what it wrote before.
         (rows.withColumn("epoch", F.lit(epoch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "epoch").parquet(self.store_path))
         touched = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
+        rows.unpersist()
         if touched:
             paths = [f"{self.store_path}/batch_id={b}" for b in touched]
             stored = (spark.read.schema(_STORE_SCHEMA)
@@ -105,14 +107,10 @@ class IntegrityRecompute:
             result = data_integrity(stored, self.clean_agents, self.broadcast_agents)
             (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(self.result_path))
-        self.refresh_view()
+            self.refresh_view()
 
     def refresh_view(self) -> None:
-        try:
-            table = read_integrity(self.spark, self.result_path)
-            table.createOrReplaceTempView(self.view_name)
-        except Exception:
-            pass
+        read_integrity(self.spark, self.result_path).createOrReplaceTempView(self.view_name)
 
 
 INTEGRITY_SCHEMA = "raw_rows BIGINT, complete_pct DOUBLE, consistent_pct DOUBLE, batch_id BIGINT"
@@ -126,9 +124,11 @@ def read_integrity(spark: SparkSession, result_path: str) -> DataFrame:
 def start_integrity_monitor(spark: SparkSession, raw_path: str, clean_agents: DataFrame,
                             store_path: str, result_path: str, checkpoint_path: str,
                             view_name: str = "batch_integrity", available_now: bool = False,
-                            refresh: str = INTEGRITY_REFRESH, broadcast_agents: bool = True,
+                            refresh: str = INTEGRITY_REFRESH, broadcast_agents: bool | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-landing-batch integrity current as raw rows stream in."""
+    if broadcast_agents is None:
+        broadcast_agents = fits_broadcast(clean_agents)
     reader = spark.readStream.schema(schemas.INTERACTIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

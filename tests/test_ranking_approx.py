@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callboard.operators import approx, cleaning, kpis
 from callboard.operators.ranking import positions_within_groups
-from callboard.plans.queries import enriched
+from callboard.plans.queries import enriched, interactions_with_agents
 from callboard.sources.tables import read_table
 from tests.helpers import data_dir
 
@@ -23,6 +23,22 @@ def test_positions_match_row_number_with_a_hot_group(spark):
         sorted(want.select("g", "id", "pos", "size").collect())
 
 
+def test_positions_survive_many_range_partitions(spark):
+    # A wide column makes slices of the two uses differ if they were planned apart.
+    df = spark.range(0, 40_000, 1, 6).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        F.xxhash64("id").alias("v"), F.col("id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("payload"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        got = positions_within_groups(df, ["g"], [F.col("v").asc()], "pos", "size").select("g", "id", "pos", "size").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    want = df.select("g", "id", F.row_number().over(Window.partitionBy("g").orderBy("v")).alias("pos"),
+                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("size")).collect()
+    assert sorted(got) == sorted(want)
+
+
 def test_agent_rank_positions_are_gap_free(spark):
     ranked = kpis.agent_rank_in_team(kpis.agent_kpis_by_team(enriched(spark, data_dir("odd"))))
     per_team = {}
@@ -49,7 +65,8 @@ def test_quantiles_within_rank_error(spark):
 
 def test_distinct_customers_bounds(spark):
     rows = enriched(spark, data_dir("sf0.01"))
-    got = {r["team"]: r for r in approx.approx_distinct_customers(rows).collect()}
+    single = interactions_with_agents(spark, data_dir("sf0.01"))
+    got = {r["team"]: r for r in approx.approx_distinct_customers(single).collect()}
     exact = {r["team"]: (r["c"], r["i"]) for r in rows.groupBy("team").agg(
         F.countDistinct("customer_id").alias("c"),
         F.countDistinct("interaction_id").alias("i")).collect()}
