@@ -18,6 +18,7 @@ import base64
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -31,6 +32,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Texts are encoded in pieces of about this many characters.
 PIECE_CHARS = 50_000
+SLICE_ROWS = 256
 LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 SAFE_CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 
@@ -84,13 +86,29 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids
 
 
+def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches into slices, so that little is held beside a batch."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def ids_of(encoding: tiktoken.Encoding, texts: pa.Array) -> list[np.ndarray]:
+    return [np.array(encode_text(encoding, t.as_py() or ""), np.int32) for t in texts]
+
+
+def as_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of a text column: ``array<int>``."""
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = encoding_of(ranks)
-        for texts in batches:
-            yield pa.array((encode_text(encoding, t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        for texts in in_slices(batches):
+            yield as_lists(ids_of(encoding, texts))
 
     return encoded(text)
 
@@ -100,12 +118,25 @@ def decode(ids: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = encoding_of(ranks)
-        for lists in batches:
+        for lists in in_slices(batches):
             yield pa.array((encoding.decode_bytes(x.as_py() or []) for x in lists), pa.binary())
 
     return decoded(ids)
 
 
+def encode_and_check(text: Column, ranks: bytes) -> Column:
+    """Struct of the token ids and whether they decode to the text's bytes, in one pass."""
+    @F.arrow_udf("token_ids array<int>, decodes boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = encoding_of(ranks)
+        for texts in in_slices(batches):
+            ids = ids_of(encoding, texts)
+            same = [encoding.decode_bytes(i.tolist()) == (t.as_py() or "").encode() for i, t in zip(ids, texts)]
+            yield pa.StructArray.from_arrays([as_lists(ids), pa.array(same, pa.bool_())], ["token_ids", "decodes"])
+
+    return checked(text)
+
+
 def tokenized(docs: DataFrame, ranks: bytes, text_col: str = "text", into: str = "token_ids") -> DataFrame:
     """Add (or replace) column ``into`` with the token ids of each text."""
     return docs.withColumn(into, encode(F.col(text_col), ranks))

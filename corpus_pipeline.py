@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm.byte_bpe import decode, rank_path, read_ranks, tokenized
+from callboard.llm.byte_bpe import encode_and_check, rank_path, read_ranks
 from callboard.llm.mixing import mixed
 from callboard.llm.personal_data import mask_personal_data
 from callboard.llm.quality_rules import keep_good
@@ -50,11 +50,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with ``token_ids``, their number, and whether they decode to the same text."""
-    ranks = read_ranks(rank_path())
-    ids = free_name(docs.columns, "token_ids")
-    same = decode(F.col(ids), ranks) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return tokenized(docs, ranks, into=ids).withColumns({
-        free_name(docs.columns, "n_tokens"): F.size(ids).cast("long"), free_name(docs.columns, "decodes"): same})
+    both = free_name(docs.columns, "encoded")
+    encoded = docs.withColumn(both, encode_and_check(F.col("text"), read_ranks(rank_path())))
+    return encoded.select(
+        *docs.columns, F.col(f"{both}.token_ids").alias(free_name(docs.columns, "token_ids")),
+        F.size(f"{both}.token_ids").cast("long").alias(free_name(docs.columns, "n_tokens")),
+        F.col(f"{both}.decodes").alias(free_name(docs.columns, "decodes")))
 
 
 STAGES = [
