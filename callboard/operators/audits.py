@@ -100,23 +100,22 @@ def idle_agents(clean: DataFrame, clean_agents: DataFrame) -> DataFrame:
     return clean_agents.join(_agent_ids(clean), "agent_id", "left_anti")
 
 
-def unrostered_interactions(clean: DataFrame, clean_agents: DataFrame,
-                            broadcast_agents: bool = True) -> DataFrame:
+def unrostered_interactions(clean: DataFrame, clean_agents: DataFrame) -> DataFrame:
     """Per agent id missing from the roster: its interactions and start range.
 
     ``trimmed_upper_match`` tells whether the id, trimmed and upper-cased,
     matches a roster id -- a malformed id rather than a missing roster row.
+    Interactions are counted first, so one row per id meets the roster.
     """
     roster = clean_agents.select("agent_id")
-    unknown = clean.join(maybe_broadcast(roster, broadcast_agents), "agent_id", "left_anti")
-    per_id = (unknown.groupBy("agent_id")
+    per_id = (clean.groupBy("agent_id")
               .agg(F.count(F.lit(1)).alias("interactions"),
                    F.min("start_time").alias("first_start"),
                    F.max("start_time").alias("last_start")))
-    normalised = per_id.withColumn("__norm", F.upper(strip_outer_whitespace("agent_id")))
+    normalised = per_id.join(roster, "agent_id", "left_anti").withColumn("__norm", F.upper(strip_outer_whitespace("agent_id")))
     roster_keys = roster.select(F.col("agent_id").alias("__norm")).distinct() \
         .withColumn("__hit", F.lit(True))
-    matched = normalised.join(maybe_broadcast(roster_keys, broadcast_agents), "__norm", "left")
+    matched = normalised.join(roster_keys, "__norm", "left")
     return matched.select("agent_id", "interactions", "first_start", "last_start",
                           F.coalesce(F.col("__hit"), F.lit(False)).alias("trimmed_upper_match"))
 
@@ -131,16 +130,16 @@ def supervisor_team_conflicts(clean_supervisors: DataFrame) -> DataFrame:
 
 
 def unsupervised_teams(clean: DataFrame, clean_agents: DataFrame,
-                       clean_supervisors: DataFrame, broadcast_agents: bool = True) -> DataFrame:
+                       clean_supervisors: DataFrame) -> DataFrame:
     """Agent teams that no clean supervisor covers, with agent and row counts."""
     supervised = clean_supervisors.where(F.col("team").isNotNull()).select("team").distinct()
     teams = (clean_agents.where(F.col("team").isNotNull())
              .join(supervised, "team", "left_anti"))
     agents_per_team = teams.groupBy("team").agg(F.count(F.lit(1)).alias("agents"))
     roster = teams.select("agent_id", "team")
-    rows_per_team = (clean.select("agent_id")
-                     .join(maybe_broadcast(roster, broadcast_agents), "agent_id", "inner")
-                     .groupBy("team").agg(F.count(F.lit(1)).alias("interactions")))
+    rows_per_team = (clean.groupBy("agent_id").agg(F.count(F.lit(1)).alias("interactions"))
+                     .join(roster, "agent_id", "inner")
+                     .groupBy("team").agg(F.sum("interactions").alias("interactions")))
     return (agents_per_team.join(rows_per_team, "team", "left")
             .select("team", "agents",
                     F.coalesce(F.col("interactions"), F.lit(0)).cast("long")

@@ -34,20 +34,26 @@ def interactions_with_agents(clean_interactions: DataFrame, clean_agents: DataFr
             .select(*INTERACTION_COLUMNS, "agent_name", "team", "agent_hire_date"))
 
 
-def enrich(clean_interactions: DataFrame, clean_agents: DataFrame,
-           clean_supervisors: DataFrame, broadcast_agents: bool = True,
-           broadcast_supervisors: bool = True) -> DataFrame:
-    """Join the cleaned tables and derive duration and resolution status."""
+def with_team_and_supervisor(rows: DataFrame, clean_agents: DataFrame,
+                             clean_supervisors: DataFrame, broadcast_agents: bool = False,
+                             broadcast_supervisors: bool = False) -> DataFrame:
+    """``rows`` with the name and team of their ``agent_id`` and the team's supervisor."""
     agents = clean_agents.select("agent_id", F.col("name").alias("agent_name"), "team")
     supervisors = (clean_supervisors
                    .where(F.col("team").isNotNull())
                    .select(F.col("team").alias(_SUPERVISOR_TEAM), "supervisor_id",
                            F.col("name").alias("supervisor_name"), "hire_date"))
-    with_agent = (clean_interactions.select(*INTERACTION_COLUMNS)
-                  .join(maybe_broadcast(agents, broadcast_agents), "agent_id", "left"))
-    joined = with_agent.join(maybe_broadcast(supervisors, broadcast_supervisors),
-                             with_agent["team"] == supervisors[_SUPERVISOR_TEAM], "left")
-    return (joined
+    with_agent = rows.join(maybe_broadcast(agents, broadcast_agents), "agent_id", "left")
+    return with_agent.join(maybe_broadcast(supervisors, broadcast_supervisors),
+                           with_agent["team"] == supervisors[_SUPERVISOR_TEAM], "left")
+
+
+def enrich(clean_interactions: DataFrame, clean_agents: DataFrame,
+           clean_supervisors: DataFrame, broadcast_agents: bool = True,
+           broadcast_supervisors: bool = True) -> DataFrame:
+    """Join the cleaned tables and derive duration and resolution status."""
+    return (with_team_and_supervisor(clean_interactions.select(*INTERACTION_COLUMNS), clean_agents,
+                                     clean_supervisors, broadcast_agents, broadcast_supervisors)
             .withColumn("interaction_duration", duration_minutes("start_time", "end_time"))
             .withColumn("resolution_status", resolution_status("resolution"))
             .select(*ENRICHED_COLUMNS))

@@ -12,6 +12,11 @@ and the streaming dashboards, so batch and live numbers cannot drift apart:
 
 Values are not rounded.  All aggregates are partial (map-side) hash
 aggregates followed by one shuffle on the grouping keys.
+
+Every report takes enriched interactions, or their totals per agent
+(:func:`agent_totals` joined to teams and supervisors).  Both give the same
+sums; with totals, only one row per agent meets the roster, so a busy agent
+costs the join no more than any other.
 """
 
 from __future__ import annotations
@@ -22,24 +27,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.expressions import (RESOLVED, duration_seconds_from_minutes,
-                                             utc_date)
+                                             utc_date, whole_seconds_between)
 from callboard.operators.joins import fits_broadcast, maybe_broadcast
 from callboard.operators.ranking import positions_within_groups
 from callboard.schemas import KPI_COLUMNS
 
-_SECONDS = "__duration_s"
+#: Interactions, those with a duration, their summed seconds, and the resolved ones.
+TOTALS = ["interactions", "timed", "seconds", "resolved"]
+
+
+def agent_totals(clean: DataFrame, *keys: Column) -> DataFrame:
+    """``TOTALS`` of clean interactions per agent, and per ``keys`` if given."""
+    seconds = whole_seconds_between("start_time", "end_time")
+    return clean.groupBy("agent_id", *keys).agg(
+        F.count(F.lit(1)).alias("interactions"), F.count(seconds).alias("timed"),
+        F.sum(seconds).alias("seconds"),
+        F.count_if(F.col("resolution") == F.lit(RESOLVED)).alias("resolved"))
+
+
+def _in_totals(rows: DataFrame) -> DataFrame:
+    """Enriched interactions as totals of one interaction each; totals as they are."""
+    if set(TOTALS) <= set(rows.columns):
+        return rows
+    seconds = duration_seconds_from_minutes()
+    return rows.withColumns({
+        "interactions": F.lit(1).cast("long"), "timed": seconds.isNotNull().cast("long"),
+        "seconds": seconds,
+        "resolved": F.when(F.col("resolution_status") == F.lit(RESOLVED), 1).otherwise(0)
+        .cast("long")})
 
 
 def kpi_aggregates() -> list[Column]:
-    """Aggregate expressions; input needs ``interaction_duration`` and status."""
-    seconds = F.col(_SECONDS)
+    """Aggregate expressions over ``TOTALS``."""
     return [
-        F.count(F.lit(1)).alias("num_interactions"),
-        (F.try_divide(F.sum(seconds), F.count(seconds)) / F.lit(60.0))
+        F.sum("interactions").alias("num_interactions"),
+        (F.try_divide(F.sum("seconds"), F.sum("timed")) / F.lit(60.0))
         .alias("avg_interaction_duration"),
-        F.count_if(F.col("resolution_status") == F.lit(RESOLVED))
-        .alias("resolved_interactions"),
-        F.count(F.lit(1)).alias("total_interactions"),
+        F.sum("resolved").alias("resolved_interactions"),
+        F.sum("interactions").alias("total_interactions"),
     ]
 
 
@@ -51,9 +76,8 @@ def with_rate(df: DataFrame) -> DataFrame:
 
 def kpis_by(enriched: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """KPIs of ``enriched`` grouped by ``keys`` (NULL keys form a group)."""
-    prepared = enriched.withColumn(_SECONDS, duration_seconds_from_minutes())
     names = [k if isinstance(k, str) else None for k in keys]
-    grouped = prepared.groupBy(*keys).agg(*kpi_aggregates())
+    grouped = _in_totals(enriched).groupBy(*keys).agg(*kpi_aggregates())
     out = with_rate(grouped)
     if all(names):
         return out.select(*names, *KPI_COLUMNS)
@@ -78,8 +102,10 @@ def issue_type_kpis(enriched: DataFrame) -> DataFrame:
 
 
 def daily_team_kpis(enriched: DataFrame) -> DataFrame:
-    """Team KPIs per UTC calendar day of ``start_time``."""
-    return kpis_by(enriched.withColumn("day", utc_date("start_time")), ["team", "day"])
+    """Team KPIs per UTC calendar day of ``start_time`` (``day`` in totals)."""
+    if "day" not in enriched.columns:
+        enriched = enriched.withColumn("day", utc_date("start_time"))
+    return kpis_by(enriched, ["team", "day"])
 
 
 def supervisor_kpis(enriched: DataFrame) -> DataFrame:
@@ -138,36 +164,33 @@ def agent_rank_in_team(agent_kpis_by_team_df: DataFrame) -> DataFrame:
 def kpi_reconciliation(enriched: DataFrame) -> DataFrame:
     """One row checking that agent, team and leaderboard totals add up.
 
-    The per-level totals are stacked with a tag and summed in one aggregate,
-    so no join of single-row results is needed.
+    One aggregate sums every level at once (grouping sets), a second one adds
+    up the groups of each level.
     """
-    tagged = enriched.select(
-        F.lit(1).alias("one"),
-        F.col("supervisor_id").isNotNull().alias("supervised"),
-        (F.col("resolution_status") == F.lit(RESOLVED)).alias("resolved"))
-    base = tagged.agg(
-        F.count(F.lit(1)).alias("enriched_rows"),
-        F.count_if("supervised").alias("supervised_rows"),
-        F.count_if("resolved").alias("resolved_rows"))
-    agents = agent_kpis(enriched).agg(
-        F.sum("num_interactions").alias("agent_sum"),
-        F.sum("resolved_interactions").alias("agent_resolved_sum"))
-    teams = team_kpis(enriched).agg(F.sum("num_interactions").alias("team_sum"))
-    board = kpis_by(enriched.where(F.col("supervisor_id").isNotNull()),
-                    ["team", "supervisor_name"]) \
-        .agg(F.sum("num_interactions").alias("leaderboard_sum"))
-
-    def stack(df: DataFrame) -> DataFrame:
-        return df.select(F.explode(F.map_from_arrays(
-            F.array(*[F.lit(c) for c in df.columns]),
-            F.array(*[F.col(c).cast("long") for c in df.columns]))).alias("metric", "value"))
-
-    stacked = stack(base).unionByName(stack(agents)).unionByName(stack(teams)) \
-        .unionByName(stack(board))
-    names = ["enriched_rows", "agent_sum", "team_sum", "supervised_rows",
-             "leaderboard_sum", "resolved_rows", "agent_resolved_sum"]
-    row = stacked.agg(*[F.coalesce(F.sum(F.when(F.col("metric") == n, F.col("value"))),
-                                   F.lit(0)).cast("long").alias(n) for n in names])
+    supervised = F.col("supervisor_id").isNotNull()
+    rows = _in_totals(enriched).select(
+        "agent_id", "team", "supervisor_name", supervised.alias("supervised"),
+        "interactions", "resolved",
+        F.when(supervised, F.col("interactions")).otherwise(0).alias("supervised_interactions"))
+    board = ["team", "supervised", "supervisor_name"]
+    groups = rows.groupingSets([[], ["agent_id"], ["team"], board], "agent_id", *board).agg(
+        F.grouping("agent_id").alias("no_agent"), F.grouping("team").alias("no_team"),
+        F.grouping("supervised").alias("no_board"), F.sum("interactions").alias("all_rows"),
+        F.sum("resolved").alias("resolved_rows"),
+        F.sum("supervised_interactions").alias("supervised_rows"))
+    whole = (F.col("no_agent") == 1) & (F.col("no_team") == 1)
+    by_agent = F.col("no_agent") == 0
+    by_team = (F.col("no_team") == 0) & (F.col("no_board") == 1)
+    on_board = (F.col("no_board") == 0) & F.col("supervised")
+
+    def total(level: Column, of: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(level, F.col(of))), F.lit(0)).cast("long").alias(name)
+
+    row = groups.agg(
+        total(whole, "all_rows", "enriched_rows"), total(by_agent, "all_rows", "agent_sum"),
+        total(by_team, "all_rows", "team_sum"), total(whole, "supervised_rows", "supervised_rows"),
+        total(on_board, "all_rows", "leaderboard_sum"), total(whole, "resolved_rows", "resolved_rows"),
+        total(by_agent, "resolved_rows", "agent_resolved_sum"))
     consistent = ((F.col("enriched_rows") == F.col("agent_sum"))
                   & (F.col("agent_sum") == F.col("team_sum"))
                   & (F.col("supervised_rows") == F.col("leaderboard_sum"))

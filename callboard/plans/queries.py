@@ -8,10 +8,13 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callboard.functions.expressions import utc_date
 from callboard.operators import approx, audits, cleaning, kpis, metrics, workload
 from callboard.operators.enrichment import enriched_interactions as _enrich
 from callboard.operators.enrichment import interactions_with_agents as _with_agents
+from callboard.operators.enrichment import with_team_and_supervisor
 from callboard.operators.joins import fits_broadcast
 from callboard.sources.tables import read_inputs, read_table
 
@@ -90,36 +93,43 @@ def resolution_status(spark, data_dir):
 
 # -- KPI reports ----------------------------------------------------------
 
+def _totals(spark, data_dir, *keys):
+    """KPI totals per agent (and ``keys``) with the agent's team and supervisor."""
+    return with_team_and_supervisor(kpis.agent_totals(_clean(spark, data_dir), *keys),
+                                    _clean_agents(spark, data_dir),
+                                    _clean_supervisors(spark, data_dir))
+
+
 def agent_kpis(spark, data_dir):
-    return kpis.agent_kpis(enriched(spark, data_dir))
+    return kpis.agent_kpis(_totals(spark, data_dir))
 
 
 def team_kpis(spark, data_dir):
-    return kpis.team_kpis(enriched(spark, data_dir))
+    return kpis.team_kpis(_totals(spark, data_dir))
 
 
 def daily_team_kpis(spark, data_dir):
-    return kpis.daily_team_kpis(enriched(spark, data_dir))
+    return kpis.daily_team_kpis(_totals(spark, data_dir, utc_date("start_time").alias("day")))
 
 
 def issue_type_kpis(spark, data_dir):
-    return kpis.issue_type_kpis(enriched(spark, data_dir))
+    return kpis.issue_type_kpis(_totals(spark, data_dir, F.col("issue_type")))
 
 
 def supervisor_kpis(spark, data_dir):
-    return kpis.supervisor_kpis(enriched(spark, data_dir))
+    return kpis.supervisor_kpis(_totals(spark, data_dir))
 
 
 def supervisor_leaderboard(spark, data_dir):
-    return kpis.supervisor_leaderboard(enriched(spark, data_dir))
+    return kpis.supervisor_leaderboard(_totals(spark, data_dir))
 
 
 def agent_rank_in_team(spark, data_dir):
-    return kpis.agent_rank_in_team(kpis.agent_kpis_by_team(enriched(spark, data_dir)))
+    return kpis.agent_rank_in_team(kpis.agent_kpis_by_team(_totals(spark, data_dir)))
 
 
 def kpi_reconciliation(spark, data_dir):
-    return kpis.kpi_reconciliation(enriched(spark, data_dir))
+    return kpis.kpi_reconciliation(_totals(spark, data_dir))
 
 
 # -- audits ---------------------------------------------------------------
@@ -147,10 +157,7 @@ def idle_agents(spark, data_dir):
 
 
 def unrostered_interactions(spark, data_dir):
-    agents = _agents_raw(spark, data_dir)
-    return audits.unrostered_interactions(_clean(spark, data_dir),
-                                          cleaning.clean_agents(agents),
-                                          fits_broadcast(agents))
+    return audits.unrostered_interactions(_clean(spark, data_dir), _clean_agents(spark, data_dir))
 
 
 def supervisor_team_conflicts(spark, data_dir):
@@ -158,10 +165,8 @@ def supervisor_team_conflicts(spark, data_dir):
 
 
 def unsupervised_teams(spark, data_dir):
-    agents = _agents_raw(spark, data_dir)
-    return audits.unsupervised_teams(_clean(spark, data_dir), cleaning.clean_agents(agents),
-                                     _clean_supervisors(spark, data_dir),
-                                     fits_broadcast(agents))
+    return audits.unsupervised_teams(_clean(spark, data_dir), _clean_agents(spark, data_dir),
+                                     _clean_supervisors(spark, data_dir))
 
 
 # -- dashboard health -----------------------------------------------------
