@@ -93,7 +93,7 @@ def resolution_status(spark, data_dir):
 
 # -- KPI reports ----------------------------------------------------------
 
-def _totals(spark, data_dir, *keys):
+def kpi_totals(spark, data_dir, *keys):
     """KPI totals per agent (and ``keys``) with the agent's team and supervisor."""
     return with_team_and_supervisor(kpis.agent_totals(_clean(spark, data_dir), *keys),
                                     _clean_agents(spark, data_dir),
@@ -101,35 +101,35 @@ def _totals(spark, data_dir, *keys):
 
 
 def agent_kpis(spark, data_dir):
-    return kpis.agent_kpis(_totals(spark, data_dir))
+    return kpis.agent_kpis(kpi_totals(spark, data_dir))
 
 
 def team_kpis(spark, data_dir):
-    return kpis.team_kpis(_totals(spark, data_dir))
+    return kpis.team_kpis(kpi_totals(spark, data_dir))
 
 
 def daily_team_kpis(spark, data_dir):
-    return kpis.daily_team_kpis(_totals(spark, data_dir, utc_date("start_time").alias("day")))
+    return kpis.daily_team_kpis(kpi_totals(spark, data_dir, utc_date("start_time").alias("day")))
 
 
 def issue_type_kpis(spark, data_dir):
-    return kpis.issue_type_kpis(_totals(spark, data_dir, F.col("issue_type")))
+    return kpis.issue_type_kpis(kpi_totals(spark, data_dir, F.col("issue_type")))
 
 
 def supervisor_kpis(spark, data_dir):
-    return kpis.supervisor_kpis(_totals(spark, data_dir))
+    return kpis.supervisor_kpis(kpi_totals(spark, data_dir))
 
 
 def supervisor_leaderboard(spark, data_dir):
-    return kpis.supervisor_leaderboard(_totals(spark, data_dir))
+    return kpis.supervisor_leaderboard(kpi_totals(spark, data_dir))
 
 
 def agent_rank_in_team(spark, data_dir):
-    return kpis.agent_rank_in_team(kpis.agent_kpis_by_team(_totals(spark, data_dir)))
+    return kpis.agent_rank_in_team(kpis.agent_kpis_by_team(kpi_totals(spark, data_dir)))
 
 
 def kpi_reconciliation(spark, data_dir):
-    return kpis.kpi_reconciliation(_totals(spark, data_dir))
+    return kpis.kpi_reconciliation(kpi_totals(spark, data_dir))
 
 
 # -- audits ---------------------------------------------------------------

@@ -16,7 +16,7 @@ from callboard.operators import cleaning, kpis
 from callboard.operators.joins import fits_broadcast_all
 from callboard.operators.validation import validate_interaction_lines
 from callboard.plans import incremental
-from callboard.plans.queries import enriched
+from callboard.plans.queries import enriched, kpi_totals
 from callboard.plans.team_report import export_detailed_team_report
 from callboard.session import new_run_dir
 from callboard.sources import storage
@@ -75,7 +75,7 @@ def team_agent_kpis(spark: SparkSession, data_dir: str, team: str = DEFAULT_TEAM
 def agent_kpis_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored agent KPI table (with team), written partitioned by team."""
     path = new_run_dir(spark, "agent_kpis_by_team") + "/agent_kpis"
-    storage.write_partitioned(kpis.agent_kpis_by_team(enriched(spark, data_dir)), path,
+    storage.write_partitioned(kpis.agent_kpis_by_team(kpi_totals(spark, data_dir)), path,
                               "team", sort_by="agent_id")
     return storage.read_partitioned(spark, path, schemas.AGENT_KPIS_BY_TEAM_SCHEMA, "team")
 

@@ -53,6 +53,22 @@ def test_dashboard_restart_counts_each_row_once(spark, scratch):
     assert_same_rows(spark_rows(spark.table("team_dashboard")), spark_rows(latest))
 
 
+def test_all_micro_batch_times_are_kept(spark, scratch):
+    path = _source(spark, scratch, [enriched(spark, data_dir("sf0.001"))])
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "3")
+    try:
+        q = dashboards.start_team_dashboard(spark, path, f"{scratch}/ck", f"{scratch}/out",
+                                            available_now=True, max_files_per_trigger=2)
+        dashboards.record_micro_batches(spark, q, f"{scratch}/times", every_seconds=0.2)
+    finally:
+        spark.conf.unset(kept)
+    times = spark.read.parquet(f"{scratch}/times").orderBy("batch_id").collect()
+    assert len(times) > 5 and len(q.recentProgress) <= 3
+    assert [t["batch_id"] for t in times] == list(range(len(times)))
+    assert sum(t["input_rows"] for t in times) == enriched(spark, data_dir("sf0.001")).count()
+
+
 def test_processing_time_trigger_refreshes_live_table(spark, scratch):
     rows = enriched(spark, data_dir("sf0.001"))
     path = _source(spark, scratch, [rows])
