@@ -45,26 +45,19 @@ def agent_totals(clean: DataFrame, *keys: Column) -> DataFrame:
         F.count_if(F.col("resolution") == F.lit(RESOLVED)).alias("resolved"))
 
 
-def _in_totals(rows: DataFrame) -> DataFrame:
-    """Enriched interactions as totals of one interaction each; totals as they are."""
-    if set(TOTALS) <= set(rows.columns):
-        return rows
-    seconds = duration_seconds_from_minutes()
-    return rows.withColumns({
-        "interactions": F.lit(1).cast("long"), "timed": seconds.isNotNull().cast("long"),
-        "seconds": seconds,
-        "resolved": F.when(F.col("resolution_status") == F.lit(RESOLVED), 1).otherwise(0)
-        .cast("long")})
-
-
-def kpi_aggregates() -> list[Column]:
-    """Aggregate expressions over ``TOTALS``."""
+def kpi_aggregates(of_totals: bool = False) -> list[Column]:
+    """Aggregate expressions over enriched interactions, or over their ``TOTALS``."""
+    if of_totals:
+        interactions, timed, seconds, resolved = map(F.sum, TOTALS)
+    else:
+        duration = duration_seconds_from_minutes()
+        interactions, timed, seconds = F.count(F.lit(1)), F.count(duration), F.sum(duration)
+        resolved = F.count_if(F.col("resolution_status") == F.lit(RESOLVED))
     return [
-        F.sum("interactions").alias("num_interactions"),
-        (F.try_divide(F.sum("seconds"), F.sum("timed")) / F.lit(60.0))
-        .alias("avg_interaction_duration"),
-        F.sum("resolved").alias("resolved_interactions"),
-        F.sum("interactions").alias("total_interactions"),
+        interactions.alias("num_interactions"),
+        (F.try_divide(seconds, timed) / F.lit(60.0)).alias("avg_interaction_duration"),
+        resolved.alias("resolved_interactions"),
+        interactions.alias("total_interactions"),
     ]
 
 
@@ -77,7 +70,7 @@ def with_rate(df: DataFrame) -> DataFrame:
 def kpis_by(enriched: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """KPIs of ``enriched`` grouped by ``keys`` (NULL keys form a group)."""
     names = [k if isinstance(k, str) else None for k in keys]
-    grouped = _in_totals(enriched).groupBy(*keys).agg(*kpi_aggregates())
+    grouped = enriched.groupBy(*keys).agg(*kpi_aggregates(set(TOTALS) <= set(enriched.columns)))
     out = with_rate(grouped)
     if all(names):
         return out.select(*names, *KPI_COLUMNS)
@@ -161,14 +154,15 @@ def agent_rank_in_team(agent_kpis_by_team_df: DataFrame) -> DataFrame:
                          F.col("team_agents").cast("long").alias("team_agents"))
 
 
-def kpi_reconciliation(enriched: DataFrame) -> DataFrame:
+def kpi_reconciliation(totals: DataFrame) -> DataFrame:
     """One row checking that agent, team and leaderboard totals add up.
 
-    One aggregate sums every level at once (grouping sets), a second one adds
+    ``totals`` are :func:`agent_totals` with teams and supervisors.  One
+    aggregate sums every level at once (grouping sets), a second one adds
     up the groups of each level.
     """
     supervised = F.col("supervisor_id").isNotNull()
-    rows = _in_totals(enriched).select(
+    rows = totals.select(
         "agent_id", "team", "supervisor_name", supervised.alias("supervised"),
         "interactions", "resolved",
         F.when(supervised, F.col("interactions")).otherwise(0).alias("supervised_interactions"))
