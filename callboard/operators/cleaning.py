@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.expressions import UNKNOWN_NAME
+from callboard.functions.expressions import UNKNOWN_NAME, utc_date
 from callboard.operators.dedup import keep_first
 
 _INTERACTION_TIEBREAK = ["agent_id", "customer_id", "issue_type", "resolution",
@@ -50,6 +50,19 @@ def clean_interactions(interactions: DataFrame) -> DataFrame:
     return keep_first(has_ids(interactions), ["interaction_id"], order).select(*cols)
 
 
+def clean_at_end_of_day(interactions: DataFrame) -> DataFrame:
+    """Interactions by ``day`` of their start, as cleaning saw them when that day closed.
+
+    For each day on which some version of an interaction starts, the version is
+    chosen among the rows that had landed by the next midnight (UTC).
+    """
+    rows = has_ids(interactions)
+    days = rows.select("interaction_id", utc_date("start_time").alias("day")).where("day is not null").distinct()
+    landed = rows.join(days, "interaction_id").where(utc_date("ingested_at") <= F.col("day"))
+    return keep_first(landed, ["interaction_id", "day"], interaction_preference()) \
+        .where(utc_date("start_time") == F.col("day"))
+
+
 def _clean_roster(df: DataFrame, key: str) -> DataFrame:
     return (keep_first(df, [key], roster_preference())
             .fillna({"name": UNKNOWN_NAME})

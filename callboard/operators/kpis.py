@@ -101,6 +101,17 @@ def daily_team_kpis(enriched: DataFrame) -> DataFrame:
     return kpis_by(enriched, ["team", "day"])
 
 
+def daily_kpi_restatement(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Team KPIs of each day at its close beside the final ones, from ``daily_team_kpis`` of both."""
+    measures = {"interactions": "num_interactions", "avg_duration": "avg_interaction_duration",
+                "resolution_rate": "resolution_rate"}
+    states = first.withColumn("state", F.lit("first")).unionByName(final.withColumn("state", F.lit("final")))
+    both = states.where(F.col("day").isNotNull()).groupBy("team", "day").agg(*[
+        F.max(F.when(F.col("state") == state, F.col(column))).alias(f"{state}_{name}")
+        for name, column in measures.items() for state in ("first", "final")])
+    return both.fillna(0, ["first_interactions", "final_interactions"])
+
+
 def supervisor_kpis(enriched: DataFrame) -> DataFrame:
     """KPIs of the team each supervisor covers; unmatched rows are left out."""
     return kpis_by(enriched.where(F.col("supervisor_id").isNotNull()),

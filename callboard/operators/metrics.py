@@ -128,3 +128,18 @@ def publish_backlog(clean: DataFrame, publish_log: DataFrame) -> DataFrame:
             .select("interaction_id", "agent_id", "batch_id", "ingested_at",
                     F.coalesce(F.col("failed_attempts"), F.lit(0)).cast("long")
                     .alias("failed_attempts")))
+
+
+def stale_publications(clean: DataFrame, publish_log: DataFrame) -> DataFrame:
+    """Clean interactions whose latest publication shows another agent or end time.
+
+    If several log rows share the latest time, one that agrees is enough.
+    """
+    log = publish_log.where(F.col("published_at").isNotNull()).select(
+        "interaction_id", "published_at", F.col("agent_id").alias("shown_agent"), F.col("end_time").alias("shown_end"))
+    agrees = F.col("shown_agent").eqNullSafe(F.col("agent_id")) & F.col("shown_end").eqNullSafe(F.col("end_time"))
+    shown = clean.select("interaction_id", "agent_id", "end_time").join(log, "interaction_id") \
+        .groupBy("interaction_id", "agent_id", "end_time") \
+        .agg(F.max(F.struct("published_at", agrees.alias("agrees"))).alias("latest"))
+    return shown.where("not latest.agrees").select(
+        "interaction_id", "agent_id", "end_time", F.col("latest.published_at").alias("shown_since"))

@@ -1,4 +1,4 @@
-"""Staffing reports: repeat contacts, hourly load and open interactions by day.
+"""Staffing reports: repeat contacts, customer cases, load, peaks and open interactions.
 
 Inputs hold one row per clean interaction; those with a ``team`` come from
 :func:`callboard.operators.enrichment.interactions_with_agents`.
@@ -76,3 +76,54 @@ def team_daily_backlog(interactions: DataFrame) -> DataFrame:
         .select("team", F.explode(F.sequence("day", "until")).alias("day"), "open_interactions")
     return open_days.join(rows.select(F.col("opened").alias("day")).distinct(), "day", "left_semi") \
         .select("team", "day", "open_interactions")
+
+
+def team_peak_concurrency(interactions: DataFrame) -> DataFrame:
+    """Per team and day with a start: the most interactions running at once, and when first.
+
+    Interactions that end after they start count, from their start up to but
+    not at their end.  Running counts are taken within each hour, on top of
+    what the hours before leave open, so a busy team spreads over many tasks.
+    """
+    ran = interactions.where("end_time > start_time")
+    steps = F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+                    F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts")))
+    instants = ran.select("team", F.explode(steps).alias("step")) \
+        .groupBy("team", F.floor(F.unix_micros("step.at") / _MICROS_PER_HOUR).alias("hour"), "step.at").agg(
+            F.sum("step.change").alias("change"), F.sum("step.starts").alias("starts"))
+    before = F.sum("change").over(Window.partitionBy("of_team").orderBy("of_hour")) - F.col("change")
+    hours = instants.groupBy(F.col("team").alias("of_team"), F.col("hour").alias("of_hour")) \
+        .agg(F.sum("change").alias("change")).select("of_team", "of_hour", before.alias("before"))
+    in_hour = F.sum("change").over(Window.partitionBy("team", "hour").orderBy("at"))
+    running = instants.withColumn("in_hour", in_hour).where("starts > 0").join(
+        hours, F.col("team").eqNullSafe(F.col("of_team")) & (F.col("hour") == F.col("of_hour")))
+    return running.withColumn("running", F.col("before") + F.col("in_hour")) \
+        .groupBy("team", utc_date("at").alias("day")).agg(
+            F.max("running").alias("peak"),
+            F.max_by("at", F.struct("running", -F.unix_micros("at"))).alias("peak_at"))
+
+
+def customer_cases(interactions: DataFrame) -> DataFrame:
+    """Successive contacts of a customer, each within 24 hours of the one before, as cases.
+
+    Contacts that start on one day always share a case.  So only the first and
+    last start of each of a customer's days decide where cases begin, and a
+    customer with very many contacts costs one row a day there.
+    """
+    contacts = interactions.where("customer_id is not null and start_time is not null") \
+        .withColumn("day", utc_date("start_time"))
+    in_order = Window.partitionBy("customer").orderBy("on_day")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opens = F.when(gap <= REPEAT_HOURS * _MICROS_PER_HOUR, 0).otherwise(1)
+    in_case = Window.partitionBy("customer", "number")
+    days = contacts.groupBy(F.col("customer_id").alias("customer"), F.col("day").alias("on_day")) \
+        .agg(F.min("start_time").alias("first"), F.max("start_time").alias("last")) \
+        .withColumn("opens", opens).withColumn("number", F.sum("opens").over(in_order)) \
+        .select("customer", "on_day", F.min("first").over(in_case).alias("case_start"),
+                F.max("last").over(in_case).alias("last_start"))
+    last_resolved = (F.col("start_time") == F.col("last_start")) & (F.col("resolution") == RESOLVED)
+    return contacts.join(days, (F.col("customer_id") == F.col("customer")) & (F.col("day") == F.col("on_day"))) \
+        .groupBy("customer_id", "case_start", "last_start").agg(
+            F.count(F.lit(1)).alias("contacts"), F.countDistinct("agent_id").alias("agents"),
+            F.countDistinct("team").alias("teams"),
+            F.coalesce(F.bool_or(last_resolved), F.lit(False)).alias("resolved"))

@@ -93,9 +93,9 @@ def resolution_status(spark, data_dir):
 
 # -- KPI reports ----------------------------------------------------------
 
-def kpi_totals(spark, data_dir, *keys):
+def kpi_totals(spark, data_dir, *keys, clean=None):
     """KPI totals per agent (and ``keys``) with the agent's team and supervisor."""
-    return with_team_and_supervisor(kpis.agent_totals(_clean(spark, data_dir), *keys),
+    return with_team_and_supervisor(kpis.agent_totals(clean or _clean(spark, data_dir), *keys),
                                     _clean_agents(spark, data_dir),
                                     _clean_supervisors(spark, data_dir))
 
@@ -112,6 +112,12 @@ def daily_team_kpis(spark, data_dir):
     return kpis.daily_team_kpis(kpi_totals(spark, data_dir, utc_date("start_time").alias("day")))
 
 
+def daily_kpi_restatement(spark, data_dir):
+    closed = cleaning.clean_at_end_of_day(_interactions(spark, data_dir))
+    first = kpis.daily_team_kpis(kpi_totals(spark, data_dir, F.col("day"), clean=closed))
+    return kpis.daily_kpi_restatement(first, daily_team_kpis(spark, data_dir))
+
+
 def issue_type_kpis(spark, data_dir):
     return kpis.issue_type_kpis(kpi_totals(spark, data_dir, F.col("issue_type")))
 
@@ -201,6 +207,10 @@ def publish_backlog(spark, data_dir):
     return metrics.publish_backlog(_clean(spark, data_dir), _publish_log(spark, data_dir))
 
 
+def stale_publications(spark, data_dir):
+    return metrics.stale_publications(_clean(spark, data_dir), _publish_log(spark, data_dir))
+
+
 # -- approximate reports --------------------------------------------------
 
 def handling_time_quantiles(spark, data_dir):
@@ -227,3 +237,11 @@ def agent_hourly_load(spark, data_dir):
 
 def team_daily_backlog(spark, data_dir):
     return workload.team_daily_backlog(interactions_with_agents(spark, data_dir))
+
+
+def team_peak_concurrency(spark, data_dir):
+    return workload.team_peak_concurrency(interactions_with_agents(spark, data_dir))
+
+
+def customer_cases(spark, data_dir):
+    return workload.customer_cases(interactions_with_agents(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the staffing reports."""
+"""Reference SQL (DuckDB) for the staffing reports and outdated publications."""
 
 from callboard.plans.queries_sql import _WITH_ALL
 
@@ -24,3 +24,31 @@ TEAM_DAILY_BACKLOG_SQL = _TEAMED + """
 SELECT team, day, count(*) FROM teamed JOIN days ON CAST(start_time AS DATE) <= day
     AND (end_time IS NULL OR CAST(end_time AS DATE) > day)
 GROUP BY team, day"""
+
+
+TEAM_PEAK_CONCURRENCY_SQL = _TEAMED + """
+, ran AS (SELECT * FROM teamed WHERE end_time > start_time)
+, running AS (SELECT s.team, s.start_time AS instant, count(DISTINCT r.interaction_id) AS n
+  FROM ran s JOIN ran r ON r.team IS NOT DISTINCT FROM s.team
+    AND r.start_time <= s.start_time AND r.end_time > s.start_time
+  GROUP BY s.team, s.start_time)
+SELECT team, CAST(instant AS DATE) AS day, max(n), arg_max(instant, (n, -epoch_us(instant)))
+FROM running GROUP BY ALL"""
+
+CUSTOMER_CASES_SQL = _TEAMED + """
+, contacts AS (SELECT *, start_time - lag(start_time) OVER (PARTITION BY customer_id ORDER BY start_time) AS gap
+  FROM teamed WHERE customer_id IS NOT NULL AND start_time IS NOT NULL)
+, numbered AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > INTERVAL 24 HOUR)
+    OVER (PARTITION BY customer_id ORDER BY start_time) AS number FROM contacts)
+, dated AS (SELECT *, max(start_time) OVER (PARTITION BY customer_id, number) AS last_start FROM numbered)
+SELECT customer_id, min(start_time), last_start, count(*), count(DISTINCT agent_id), count(DISTINCT team),
+    count(*) FILTER (start_time = last_start AND resolution = 'Resolved') > 0
+FROM dated GROUP BY customer_id, number, last_start"""
+
+STALE_PUBLICATIONS_SQL = _WITH_ALL + """
+, shown AS (SELECT * FROM publish_log WHERE published_at IS NOT NULL
+  QUALIFY published_at = max(published_at) OVER (PARTITION BY interaction_id))
+SELECT DISTINCT c.interaction_id, c.agent_id, c.end_time, s.published_at
+FROM clean_interactions c JOIN shown s USING (interaction_id)
+WHERE NOT EXISTS (SELECT 1 FROM shown o WHERE o.interaction_id = c.interaction_id
+    AND o.agent_id = c.agent_id AND o.end_time IS NOT DISTINCT FROM c.end_time)"""

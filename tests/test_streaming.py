@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from callboard import schemas
 from callboard.operators import cleaning, kpis
 from callboard.operators.metrics import data_integrity
+from callboard.plans.publishing import publish_changes
 from callboard.plans.queries import enriched
 from callboard.sources import storage
 from callboard.sources.tables import read_table
@@ -53,6 +54,21 @@ def test_dashboard_restart_counts_each_row_once(spark, scratch):
     assert_same_rows(spark_rows(spark.table("team_dashboard")), spark_rows(latest))
 
 
+def test_dashboard_follows_a_table_that_is_rewritten(spark, scratch):
+    rows = enriched(spark, data_dir("odd"))
+    # Made-up corrections: some interactions move to another agent, one agent's all do.
+    busiest = rows.groupBy("agent_id").count().orderBy(F.desc("count")).first()["agent_id"]
+    moved = (F.col("agent_id") == busiest) | (F.crc32("interaction_id") % 5 == 0)
+    corrected = rows.withColumn("agent_id", F.when(moved, "AG-new").otherwise(F.col("agent_id")))
+    feed = f"{scratch}/feed"
+    for night in (_split(rows, 2)[0], rows, rows, corrected):
+        publish_changes(spark, night, feed)
+        dashboards.start_agent_dashboard(
+            spark, feed, f"{scratch}/ck", f"{scratch}/out", available_now=True,
+            read_stream=dashboards.read_change_stream).awaitTermination()
+        assert_same_rows(spark_rows(spark.table("agent_dashboard")), spark_rows(kpis.agent_kpis(night)))
+
+
 def test_all_micro_batch_times_are_kept(spark, scratch):
     path = _source(spark, scratch, [enriched(spark, data_dir("sf0.001"))])
     kept = "spark.sql.streaming.numRecentProgressUpdates"

@@ -3,12 +3,15 @@
 import pytest
 
 from callboard.operators import workload
-from callboard.plans import queries, workload_sql
+from callboard.plans import queries, queries_sql, workload_sql
 from tests.helpers import assert_same_rows, data_dir, duckdb_over, spark_rows, sql_rows
 
 REPORTS = {"repeat_contacts": workload_sql.REPEAT_CONTACTS_SQL,
            "agent_hourly_load": workload_sql.AGENT_HOURLY_LOAD_SQL,
-           "team_daily_backlog": workload_sql.TEAM_DAILY_BACKLOG_SQL}
+           "team_daily_backlog": workload_sql.TEAM_DAILY_BACKLOG_SQL,
+           "team_peak_concurrency": workload_sql.TEAM_PEAK_CONCURRENCY_SQL,
+           "customer_cases": workload_sql.CUSTOMER_CASES_SQL,
+           "stale_publications": workload_sql.STALE_PUBLICATIONS_SQL}
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -50,3 +53,37 @@ def test_hourly_load_by_hand(spark):
 def test_daily_backlog_by_hand(spark):
     got = {(r[0], r[1].day): r[2] for r in workload.team_daily_backlog(contacts(spark, ROWS)).collect()}
     assert got == {("Y", 2): 1, ("X", 2): 1}
+
+
+def test_peaks_by_hand(spark):
+    got = {(r[0], r[1].day): (r[2], r[3].strftime("%H:%M:%S"))
+           for r in workload.team_peak_concurrency(contacts(spark, ROWS)).collect()}
+    assert got == {("X", 1): (2, "09:30:00"), ("X", 2): (1, "10:00:01"), (None, 1): (1, "09:59:59")}
+
+
+def test_cases_by_hand(spark):
+    got = sorted((r[0], r[1].strftime("%d %H:%M"), *r[3:]) for r in workload.customer_cases(contacts(spark, ROWS)).collect())
+    assert got == [("C1", "01 09:00", 1, 1, 1, True), ("C1", "02 10:00", 1, 1, 1, False),
+                   ("C2", "01 09:30", 1, 1, 1, True), ("C2", "02 10:00", 1, 1, 1, False),
+                   ("C3", "01 09:59", 2, 1, 0, False)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restatement_equals_cleaning_what_had_landed(spark, folder):
+    """Plain version: the daily report over the rows that had landed, day by day."""
+    con = duckdb_over(data_dir(folder))
+    final = {r[:2]: r for r in sql_rows(con, queries_sql.DAILY_TEAM_KPIS_SQL) if r[1] is not None}
+    con.execute("CREATE TABLE landed AS SELECT * FROM interactions")
+    first = {}
+    for _, day in sorted({d for _, d in final} | {("date", str(d)) for d, in con.sql(
+            "SELECT DISTINCT CAST(start_time AS DATE) FROM landed WHERE start_time IS NOT NULL").fetchall()}):
+        con.execute(f"CREATE OR REPLACE VIEW interactions AS SELECT * FROM landed "
+                    f"WHERE ingested_at < TIMESTAMPTZ '{day} 00:00:00+00' + INTERVAL 1 DAY")
+        first |= {r[:2]: r for r in sql_rows(con, queries_sql.DAILY_TEAM_KPIS_SQL) if r[1] == ("date", day)}
+    none = (None, None, 0, None, None, None, None)
+    expected = []
+    for key in first.keys() | final.keys():
+        a, b = first.get(key, none), final.get(key, none)
+        expected.append((*key, a[2], b[2], a[3], b[3], a[6], b[6]))
+    got = queries.daily_kpi_restatement(spark, data_dir(folder))
+    assert_same_rows(spark_rows(got), expected)
