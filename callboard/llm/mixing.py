@@ -86,7 +86,8 @@ def mixing_plan(docs: DataFrame, source_col: str = "source", text_col: str = "te
     epochs = F.coalesce(F.floor(rate), F.lit(0)).cast("int")
 
     def take(acc: Column, x: Column) -> Column:
-        fits = x["size"] <= acc["left"]
+        # Empty texts always fit, but a full source may not be repeated again.
+        fits = (x["size"] <= acc["left"]) & (epochs < max_epochs)
         return F.struct(F.when(fits, acc["left"] - x["size"]).otherwise(acc["left"]).alias("left"),
                         F.when(fits, F.array_append(acc["taken"], x["slice"])).otherwise(acc["taken"]).alias("taken"))
 

@@ -230,6 +230,12 @@ def test_mix_fills_sources_to_their_targets(spark):
     assert copies.columns == docs.columns and copies.count() == sum(r.copies for r in mixed)
 
 
+def test_empty_texts_of_a_full_source_are_not_repeated_more_often(spark):
+    rows = [(f"a{i}", "w " * 50, "big") for i in range(100)] + [("b", "w w", "small"), ("c", None, "small")]
+    copies = mixing.with_copies(spark.createDataFrame(rows, "doc_id string, text string, source string"), into="mix")
+    assert {r.copies for r in copies.where("source = 'small'").select("mix.copies").collect()} == {3}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [SENTENCE[: 20 + i * 7 % 50] + str(i // 2) for i in range(3000)] + ["copy"] * 2000 + [None] * 10
     rows = sharding.sharded(documents(spark, texts), n_shards=6).collect()
