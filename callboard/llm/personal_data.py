@@ -15,6 +15,8 @@ Positions count code points; ends are exclusive.  Null texts count as empty.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +65,9 @@ def is_address(span: Column) -> Column:
 class Kind:
     """One sort of personal data.
 
-    ``hint`` is a plain character that every match holds; texts without it are
-    not searched.  ``context`` lists lower-case words that raise the score.
+    ``hint`` lists plain characters, one of which every match holds or follows;
+    texts without any of them are not searched.  ``context`` lists lower-case
+    words that raise the score.
     """
 
     name: str
@@ -94,7 +97,7 @@ KINDS = [
     Kind("iban", "\\b[A-Z]{2}[0-9]{2}(?:[\\x20-]?[A-Z0-9]{4}){2,7}(?:[\\x20-]?[A-Z0-9]{1,3})?\\b",
          0.8, confirm=passes_mod_97, context=("iban", "account", "bank")),
     Kind("secret", "(?<=[=:][\\x20]?[\"'])[A-Za-z0-9_+/-]{20,}+=*(?=[\"'])", 0.2,
-         confirm=lambda span: span.rlike("[0-9]") & span.rlike("[A-Za-z]"), hint="=",
+         confirm=lambda span: span.rlike("[0-9]") & span.rlike("[A-Za-z]"), hint="=:",
          context=("token", "key", "secret", "password")),
 ]
 
@@ -132,7 +135,9 @@ def spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
         return F.when(F.size(hits) == 0, none).otherwise(folded["found"])
 
     search = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), located)
-    return F.when(~F.contains(text, F.lit(kind.hint)), none).otherwise(search) if kind.hint else search
+    if not kind.hint:
+        return search
+    return F.when(reduce(or_, [F.contains(text, F.lit(c)) for c in kind.hint]), search).otherwise(none)
 
 
 def personal_spans(text: Column, kinds: list[Kind] = KINDS) -> Column:

@@ -80,6 +80,13 @@ def test_masking_leaves_clean_texts_and_hides_the_rest(spark):
     assert masked[15] == "call <PHONE> or +12 34"
 
 
+@pytest.mark.parametrize("before", ['"api_key": "', "token: '", 'password="'])
+def test_secrets_are_masked_after_colons_and_equals_signs(spark, before):
+    # A made-up secret.
+    docs = documents(spark, [before + "0a1b2c3d4e5f60718293a4b5c6d7e8f9" + before[-1]])
+    assert personal_data.mask_personal_data(docs).first().text == before + "<SECRET>" + before[-1]
+
+
 def test_quality_counts(spark, folder):
     for row in quality_rules.quality_report(spark, folder).collect():
         text = TEXTS[row.doc_id] or ""
