@@ -61,6 +61,33 @@ def is_address(span: Column) -> Column:
     return span.rlike("^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\\.|$)){4}$")
 
 
+#: Characters in an international account number, by the country code it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Two letters and two digits at the start of a word; group 1 is the account number from there.
+
+    It ends where its country's numbers end, whatever follows.  For codes
+    without a known length it takes all groups that follow.
+    """
+    def of_length(n: int, codes: str) -> str:
+        rest = f"[\\x20-]?[A-Z0-9]{{{n % 4}}}" if n % 4 else ""
+        return f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:[\\x20-]?[A-Z0-9]{{4}}){{{n // 4 - 1}}}{rest}"
+
+    known = "|".join(of_length(n, codes) for n, codes in ACCOUNT_LENGTHS.items())
+    codes = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    other = f"(?!{codes})[A-Z]{{2}}[0-9]{{2}}(?:[\\x20-]?[A-Z0-9]{{4}}){{2,7}}(?:[\\x20-]?[A-Z0-9]{{1,3}})?\\b"
+    return f"\\b(?=[A-Z]{{2}}[0-9]{{2}})(?=({known}|{other}))[A-Z0-9]{{4}}"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One sort of personal data.
@@ -68,6 +95,9 @@ class Kind:
     ``hint`` lists plain characters, one of which every match holds or follows;
     texts without any of them are not searched.  ``context`` lists lower-case
     words that raise the score.
+
+    With ``ahead``, the pattern matches only that many characters and looks
+    ahead to the span, its group 1, so that a refused span hides none within it.
     """
 
     name: str
@@ -77,6 +107,7 @@ class Kind:
     hint: str | None = None
     context: tuple[str, ...] = field(default=())
     certain: bool = False
+    ahead: int | None = None
 
 
 # Possessive quantifiers and look-behinds keep matching linear in the text and
@@ -94,8 +125,7 @@ KINDS = [
          context=("card", "visa", "credit", "payment"), certain=True),
     Kind("phone", "\\+[0-9][\\x20().0-9-]+[0-9]", 0.7, confirm=digit_count_between(10, 15), hint="+",
          context=("phone", "call", "tel", "mobile"), certain=True),
-    Kind("iban", "\\b[A-Z]{2}[0-9]{2}(?:[\\x20-]?[A-Z0-9]{4}){2,7}(?:[\\x20-]?[A-Z0-9]{1,3})?\\b",
-         0.8, confirm=passes_mod_97, context=("iban", "account", "bank")),
+    Kind("iban", account_pattern(), 0.8, confirm=passes_mod_97, context=("iban", "account", "bank"), ahead=4),
     Kind("secret", "(?<=[=:][\\x20]?[\"'])[A-Za-z0-9_+/-]{20,}+=*(?=[\"'])", 0.2,
          confirm=lambda span: span.rlike("[0-9]") & span.rlike("[A-Za-z]"), hint="=:",
          context=("token", "key", "secret", "password")),
@@ -126,15 +156,19 @@ def spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
             span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                             F.lit(kind.name).alias("kind"), x["score"].alias("score"))
             keep = x["ok"] if kind.certain else x["ok"] & (x["score"] >= KEEP_FROM)
+            if kind.ahead:
+                last = F.get(acc["found"], F.size(acc["found"]) - 1)
+                keep = keep & (start >= F.coalesce(last["end"], F.lit(0)))
             found = F.when(keep, F.concat(acc["found"], F.array(span).cast(f"array<{SPAN}>"))) \
                 .otherwise(acc["found"])
-            return F.struct(end.alias("at"), found.alias("found"))
+            at = start + kind.ahead if kind.ahead else end
+            return F.struct(at.alias("at"), found.alias("found"))
 
         folded = F.aggregate(let(F.split(text, kind.pattern, -1), steps),
                              F.struct(F.lit(0).alias("at"), none.alias("found")), add)
         return F.when(F.size(hits) == 0, none).otherwise(folded["found"])
 
-    search = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), located)
+    search = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.ahead else 0)), located)
     if not kind.hint:
         return search
     return F.when(reduce(or_, [F.contains(text, F.lit(c)) for c in kind.hint]), search).otherwise(none)

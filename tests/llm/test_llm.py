@@ -87,6 +87,18 @@ def test_secrets_are_masked_after_colons_and_equals_signs(spark, before):
     assert personal_data.mask_personal_data(docs).first().text == before + "<SECRET>" + before[-1]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in made-up surroundings.
+    texts = {
+        "ES91 2100 0418 4502 0005 1332 EUR": "<IBAN> EUR", "BE68 5390 0754 7034 BIC": "<IBAN> BIC",
+        "BE68539007547034 12 NO93 8601 1117 947": "<IBAN> 12 <IBAN>", "DE89370400440532013000BIC": "<IBAN>BIC",
+        "BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332": "<IBAN> <IBAN>",
+        "SE12 ES91 2100 0418 4502 0005 1332": "SE12 <IBAN>", "ZZ12 BE68 5390 0754 7034 EUR": "ZZ12 <IBAN> EUR",
+        "BE68 5390 0754 7035 EUR": "BE68 5390 0754 7035 EUR", "MT84 MALT 0110 0001 2345 MTLC AST0 01S A": "<IBAN> A"}
+    masked = personal_data.mask_personal_data(documents(spark, list(texts))).collect()
+    assert [r.text for r in sorted(masked, key=lambda r: r.doc_id)] == list(texts.values())
+
+
 def test_quality_counts(spark, folder):
     for row in quality_rules.quality_report(spark, folder).collect():
         text = TEXTS[row.doc_id] or ""
