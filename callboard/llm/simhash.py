@@ -191,10 +191,12 @@ def links_between(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``fingerprint`` (a long), ``component_id`` and ``text_hash``.
+    """One row per document: ``id_col``, ``fingerprint``, ``component_id``, ``group_label`` and ``text_hash``.
 
     ``component_id`` is the smallest id of the document's group, null if no
-    document of the group has an id.  Repeated rows get a row each.
+    document of the group has an id.  Groups may share it if ids repeat;
+    ``group_label``, a fingerprint of the group, is its own.  Repeated rows get
+    a row each.
     """
     checkpoint_root(docs.sparkSession)
     text = whole_text(text_col)
@@ -204,23 +206,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     labels = connected_components(links_between(distinct.select("fingerprint")))
     labelled = labels.join(distinct, F.col("node") == F.col("fingerprint")).select("node", "label", "first_id")
     smallest = labelled.groupBy(F.col("label").alias("of")).agg(F.min("first_id").alias("component_id"))
-    joined = labelled.join(smallest, F.col("label") == F.col("of")).select("node", "component_id", F.lit(True).alias("met"))
+    joined = labelled.join(smallest, F.col("label") == F.col("of")).select("node", "label", "component_id")
     groups = distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("print"),
-        F.when(F.col("met"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id"))
+        F.when(F.col("label").isNotNull(), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id"),
+        F.coalesce("label", "fingerprint").alias("group_label"))
     return prints.join(groups, F.col("fingerprint") == F.col("print")).select(
-        F.col("id").alias(id_col), "fingerprint", "component_id", "text_hash")
+        F.col("id").alias(id_col), "fingerprint", "component_id", "group_label", "text_hash")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each group, with its columns as they were.
 
-    Rows without an id can't be told apart, and all stay.  If several rows have
-    the smallest id, the text with the smallest hash stays, once.
+    Rows without an id can't be told apart, and all stay.  If several rows of a
+    group have its smallest id, the text with the smallest hash stays, once.
     """
     groups = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col) \
         .where(F.col(id_col) == F.col("component_id"))
-    kept = groups.groupBy(F.col(id_col).alias("kept_id")).agg(
+    kept = groups.groupBy("group_label", F.col(id_col).alias("kept_id")).agg(
         F.min("text_hash").alias("kept_hash"), F.count("*").alias("n_rows")).checkpoint()
     key, repeats = free_name(docs.columns, "text_hash"), free_name(docs.columns, "n_rows")
     found = kept.select(F.struct("kept_id", "kept_hash").alias(key), F.col("n_rows").alias(repeats))

@@ -195,6 +195,13 @@ def test_near_duplicates_and_the_one_that_stays(spark):
     assert sorted(i for i in ids if i is not None) == sorted(set(groups.values()) - {None}) and ids.count(None) == 1
 
 
+def test_groups_that_share_their_smallest_id_keep_a_document_each(spark):
+    other = "seven grey whales sing below the cold northern ice while small boats wait"
+    rows = [(1, SENTENCE), (1, other), (1, other), (2, SENTENCE), (3, other), (1, "alone")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, SENTENCE), (1, other), (1, "alone")])
+
+
 @pytest.mark.parametrize("repeats", [1, 40])
 def test_search_matches_sorting_all_scores(spark, repeats):
     rng = np.random.default_rng(1)
