@@ -24,10 +24,10 @@ _INTERACTION_TIEBREAK = ["agent_id", "customer_id", "issue_type", "resolution",
                          "batch_id", "ingested_at"]
 
 
-def interaction_preference():
-    """Sort order that puts the preferred version of an interaction first."""
+def interaction_preference(columns=tuple(_INTERACTION_TIEBREAK)):
+    """Sort order that puts the preferred version of an interaction first, by the ``columns`` there are."""
     return ([F.col("end_time").desc_nulls_last(), F.col("start_time").desc_nulls_last()]
-            + [F.col(c).asc_nulls_last() for c in _INTERACTION_TIEBREAK])
+            + [F.col(c).asc_nulls_last() for c in _INTERACTION_TIEBREAK if c in columns])
 
 
 def roster_preference():
@@ -44,10 +44,7 @@ def has_ids(df: DataFrame) -> DataFrame:
 def clean_interactions(interactions: DataFrame) -> DataFrame:
     """One preferred row per interaction id, among rows that have both ids."""
     cols = interactions.columns
-    tiebreak = [c for c in _INTERACTION_TIEBREAK if c in cols]
-    order = ([F.col("end_time").desc_nulls_last(), F.col("start_time").desc_nulls_last()]
-             + [F.col(c).asc_nulls_last() for c in tiebreak])
-    return keep_first(has_ids(interactions), ["interaction_id"], order).select(*cols)
+    return keep_first(has_ids(interactions), ["interaction_id"], interaction_preference(cols)).select(*cols)
 
 
 def clean_at_end_of_day(interactions: DataFrame) -> DataFrame:

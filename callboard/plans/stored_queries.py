@@ -125,7 +125,7 @@ def interaction_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_upsert(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
     """Merge the landing batches, some at a time and in order, into a keyed table."""
-    run = new_run_dir(spark, "interaction_upsert")
+    table = incremental.interaction_table(spark, new_run_dir(spark, "interaction_upsert") + "/interactions")
     rows = read_table(spark, data_dir, "interactions")
     first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is None:
@@ -133,8 +133,8 @@ def interaction_upsert(spark: SparkSession, data_dir: str, deliveries: int = 4)
     step = (last - first) // deliveries + 1
     for start in range(first, last + 1, step):
         part = rows.where(F.col("batch_id").between(start, start + step - 1))
-        incremental.merge_landing_batches(part, f"{run}/merged", f"from-{start}")
-    return incremental.compact_merged(spark, f"{run}/merged", f"{run}/interactions")
+        incremental.merge_interactions(table, part, start).unpersist()
+    return table.read()
 
 
 def enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:

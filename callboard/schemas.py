@@ -3,7 +3,7 @@
 All fields are nullable.  Timestamps are UTC instants (``TIMESTAMP``).
 """
 
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
+from pyspark.sql.types import (DataType, DecimalType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 
@@ -53,6 +53,12 @@ PUBLISH_LOG_SCHEMA = _struct(
     ("published_at", TimestampType()),
 )
 
+
+def with_fields(schema: StructType, **kinds: DataType) -> StructType:
+    """``schema`` and some more columns after it."""
+    return StructType(schema.fields + [StructField(name, kind, True) for name, kind in kinds.items()])
+
+
 def ddl(schema: StructType) -> str:
     """DDL text (``name TYPE, ...``) of a flat schema."""
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
@@ -91,5 +97,15 @@ AGENT_KPIS_BY_TEAM_SCHEMA = StructType(
     AGENT_KPIS_SCHEMA.fields[:1] + [StructField("team", StringType(), True)]
     + AGENT_KPIS_SCHEMA.fields[1:])
 
+#: What the KPIs of a team are made of.
+TEAM_TOTALS_SCHEMA = _struct(("team", StringType()), ("interactions", LongType()), ("timed", LongType()),
+                             ("seconds", LongType()), ("resolved", LongType()))
+
+#: What latency and freshness per landing batch and team are made of, in microseconds.
+LATENCY_SUMS_SCHEMA = _struct(
+    ("batch_id", LongType()), ("team", StringType()), ("published_rows", LongType()), ("timed_rows", LongType()),
+    ("latency", DecimalType(38, 0)), ("max_latency", LongType()),
+    ("freshness", DecimalType(38, 0)), ("max_freshness", LongType()))
+
 TEAM_KPIS_SCHEMA = StructType(
     [StructField("team", StringType(), True)] + AGENT_KPIS_SCHEMA.fields[1:])

@@ -1,17 +1,16 @@
 """Live dashboard-health monitors.
 
-* :func:`start_latency_monitor` -- running latency and freshness per team
-  over the publication log stream.  Replays (exact copies) are dropped by a
-  streaming de-duplication without watermark, so a replay counts once even
-  when it arrives much later; its state holds one entry per distinct log row
-  (use the RocksDB state store for large logs).
+Both judge a landing batch on all of its rows.  Every micro-batch lands its
+rows in a durable store, partitioned by ``batch_id``, and computes anew only
+the landing batches that it touched, reading just those partitions.  Rows
+arrive roughly in landing order, so a refresh costs the size of the current
+hour or two, not of the history, and the streams keep no state.
+
+* :func:`start_latency_monitor` -- latency and freshness per team over the
+  publication log.  Each landing batch and team has its sums, taken over
+  distinct rows; a replay, however late, replaces them with the same sums.
 * :func:`start_integrity_monitor` -- integrity percentages per landing batch
-  as raw interactions stream in.  A batch is judged on all of its rows, so
-  every micro-batch lands its rows in a durable raw store partitioned by
-  ``batch_id`` and recomputes only the landing batches it touched, reading
-  just those partitions.  Rows arrive roughly in landing order, so a
-  micro-batch touches the current hour or two, and the cost per refresh is
-  the size of those hours, not of the history.
+  of raw interactions.
 """
 
 from __future__ import annotations
@@ -19,64 +18,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from callboard import schemas
-from callboard.functions.expressions import micros_between, sum_as_double
+from callboard.functions.expressions import micros_between
 from callboard.operators.joins import fits_broadcast
 from callboard.operators.metrics import data_integrity
-from callboard.streaming.durable import LiveTablePublisher
+from callboard.sources.layers import LayeredTable
 
 #: Integrity recomputes whole landing hours, so it refreshes less often.
 INTEGRITY_REFRESH = "5 minutes"
 LATENCY_REFRESH = "10 seconds"
 
-LATENCY_COLUMNS = ["team", "published_rows", "avg_latency_s", "max_latency_s",
-                   "avg_freshness_s", "max_freshness_s"]
 
+def land_by_batch(rows: DataFrame, store_path: str, epoch_id: int) -> list[int]:
+    """Store the rows of a micro-batch by landing batch, and name the batches it touched.
 
-def latency_and_freshness(published: DataFrame) -> DataFrame:
-    """Per team over distinct published rows: latency and freshness (seconds)."""
-    rows = published.select(
-        "team", micros_between("end_time", "published_at").alias("lat"),
-        micros_between("ingested_at", "published_at").alias("fresh"))
+    Each epoch writes its own sub-folders, so a replayed epoch replaces
+    exactly what it wrote before.
+    """
+    rows = rows.persist()
+    (rows.withColumn("epoch", F.lit(epoch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "epoch").parquet(store_path))
+    touched = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
+    rows.unpersist()
+    return touched
 
-    def mean(c):
-        return F.try_divide(sum_as_double(F.col(c)), F.count(c).cast("double")) / F.lit(1e6)
 
-    return (rows.groupBy("team")
-            .agg(F.count(F.lit(1)).alias("published_rows"),
-                 mean("lat").alias("avg_latency_s"),
-                 (F.max("lat") / F.lit(1e6)).alias("max_latency_s"),
-                 mean("fresh").alias("avg_freshness_s"),
-                 (F.max("fresh") / F.lit(1e6)).alias("max_freshness_s"))
-            .select(*LATENCY_COLUMNS))
+def read_batches(spark: SparkSession, store_path: str, schema: StructType, batches: list[int]) -> DataFrame:
+    """All rows that landed in these batches."""
+    return (spark.read.schema(schemas.with_fields(schema, epoch=LongType())).option("basePath", store_path)
+            .parquet(*[f"{store_path}/batch_id={b}" for b in batches]).select(*schema.names))
 
 
-def start_latency_monitor(spark: SparkSession, log_path: str, checkpoint_path: str,
-                          durable_path: str, view_name: str = "latency_monitor",
+def latency_sums(log: DataFrame) -> DataFrame:
+    """Per landing batch and team, what latency and freshness are made of (microseconds)."""
+    published = log.where(F.col("published_at").isNotNull()).distinct()
+    late, fresh = micros_between("end_time", "published_at"), micros_between("ingested_at", "published_at")
+    exact = "decimal(38,0)"
+    return published.groupBy("batch_id", "team").agg(
+        F.count(F.lit(1)).alias("published_rows"), F.count(late).alias("timed_rows"),
+        F.sum(late.cast(exact)).alias("latency"), F.max(late).alias("max_latency"),
+        F.sum(fresh.cast(exact)).alias("freshness"), F.max(fresh).alias("max_freshness"))
+
+
+def latency_and_freshness(sums: DataFrame) -> DataFrame:
+    """Per team: mean and longest latency and freshness in seconds, from :func:`latency_sums`."""
+    def mean(total: str, count: str):
+        return F.try_divide(F.sum(total).cast("double"), F.sum(count).cast("double")) / F.lit(1e6)
+
+    return sums.groupBy("team").agg(
+        F.sum("published_rows").alias("published_rows"),
+        mean("latency", "timed_rows").alias("avg_latency_s"), (F.max("max_latency") / F.lit(1e6)).alias("max_latency_s"),
+        mean("freshness", "published_rows").alias("avg_freshness_s"),
+        (F.max("max_freshness") / F.lit(1e6)).alias("max_freshness_s"))
+
+
+def read_latency(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest figures of a latency monitor."""
+    return latency_and_freshness(LayeredTable(spark, result_path, schemas.LATENCY_SUMS_SCHEMA, ["batch_id", "team"]).read())
+
+
+def start_latency_monitor(spark: SparkSession, log_path: str, store_path: str, result_path: str,
+                          checkpoint_path: str, view_name: str = "latency_monitor",
                           available_now: bool = False, refresh: str = LATENCY_REFRESH,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep latency and freshness per team current as the publication log streams in."""
     reader = spark.readStream.schema(schemas.PUBLISH_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = reader.parquet(log_path)
-    published = log.where(F.col("published_at").isNotNull()).dropDuplicates()
-    result = latency_and_freshness(published)
-    publisher = LiveTablePublisher(spark, durable_path, view_name)
-    publisher.restore(result.schema)
-    writer = (result.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(publisher))
+    sums = LayeredTable(spark, result_path, schemas.LATENCY_SUMS_SCHEMA, ["batch_id", "team"])
+
+    def recompute(batch: DataFrame, epoch_id: int) -> None:
+        touched = land_by_batch(batch, store_path, epoch_id)
+        if touched:
+            sums.write(latency_sums(read_batches(spark, store_path, schemas.PUBLISH_LOG_SCHEMA, touched)), epoch_id)
+            read_latency(spark, result_path).createOrReplaceTempView(view_name)
+
+    read_latency(spark, result_path).createOrReplaceTempView(view_name)
+    writer = reader.parquet(log_path).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(recompute)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime=refresh)
     return writer.start()
 
 
-_STORE_SCHEMA = StructType(schemas.INTERACTIONS_SCHEMA.fields
-                           + [StructField("epoch", LongType(), True)])
-
-
 class IntegrityRecompute:
     """``foreachBatch`` target of :func:`start_integrity_monitor`."""
 
@@ -90,20 +116,9 @@ class IntegrityRecompute:
         self.broadcast_agents = broadcast_agents
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        rows = batch.select(*schemas.INTERACTION_ALL_COLUMNS).persist()
-        # Each epoch writes its own sub-folders, so a replayed epoch replaces
-        # exactly what it wrote before.
-        (rows.withColumn("epoch", F.lit(epoch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "epoch").parquet(self.store_path))
-        touched = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
-        rows.unpersist()
+        touched = land_by_batch(batch.select(*schemas.INTERACTION_ALL_COLUMNS), self.store_path, epoch_id)
         if touched:
-            paths = [f"{self.store_path}/batch_id={b}" for b in touched]
-            stored = (spark.read.schema(_STORE_SCHEMA)
-                      .option("basePath", self.store_path).parquet(*paths)
-                      .select(*schemas.INTERACTION_ALL_COLUMNS))
+            stored = read_batches(self.spark, self.store_path, schemas.INTERACTIONS_SCHEMA, touched)
             result = data_integrity(stored, self.clean_agents, self.broadcast_agents)
             (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(self.result_path))

@@ -11,8 +11,15 @@ from callboard.plans.publishing import publish_changes
 from callboard.plans.queries import enriched
 from callboard.sources import storage
 from callboard.sources.tables import read_table
-from callboard.streaming import dashboards, durable, mirror, monitors
-from tests.helpers import assert_same_rows, data_dir, spark_rows
+from callboard.streaming import dashboards, mirror, monitors
+from tests.helpers import assert_same_rows, data_dir, duckdb_over, spark_rows, sql_rows
+
+LATENCY_SQL = """
+SELECT team, count(*), avg(epoch_us(published_at) - epoch_us(end_time)) / 1e6,
+       max(epoch_us(published_at) - epoch_us(end_time)) / 1e6,
+       avg(epoch_us(published_at) - epoch_us(ingested_at)) / 1e6,
+       max(epoch_us(published_at) - epoch_us(ingested_at)) / 1e6
+FROM (SELECT DISTINCT * FROM publish_log WHERE published_at IS NOT NULL) GROUP BY team"""
 
 
 def _split(df, n):
@@ -49,7 +56,7 @@ def test_dashboard_restart_counts_each_row_once(spark, scratch):
     q = dashboards.start_team_dashboard(spark, path, f"{scratch}/ck", f"{scratch}/out",
                                         available_now=True)
     q.awaitTermination()
-    latest = durable.read_latest(spark, f"{scratch}/out", schemas.TEAM_KPIS_SCHEMA)
+    latest = dashboards.read_dashboard(spark, f"{scratch}/out", schemas.TEAM_KPIS_SCHEMA)
     assert_same_rows(spark_rows(latest), spark_rows(kpis.team_kpis(rows)))
     assert_same_rows(spark_rows(spark.table("team_dashboard")), spark_rows(latest))
 
@@ -126,13 +133,13 @@ def test_latency_monitor_counts_replays_once(spark, scratch):
     folder = os.path.join(scratch, "log")
     for i, part in enumerate(_split(log, 3) + [log.limit(50)]):
         part.write.mode("overwrite").parquet(f"{folder}/part{i}")
-    q = monitors.start_latency_monitor(spark, f"{folder}/*", f"{scratch}/ck", f"{scratch}/out",
+    q = monitors.start_latency_monitor(spark, f"{folder}/*", f"{scratch}/store", f"{scratch}/out", f"{scratch}/ck",
                                        available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
-    live = durable.read_latest(spark, f"{scratch}/out", monitors.latency_and_freshness(
-        log.where("published_at IS NOT NULL").distinct()).schema)
-    expected = monitors.latency_and_freshness(log.where("published_at IS NOT NULL").distinct())
-    assert_same_rows(spark_rows(live), spark_rows(expected))
+    assert not any(p["stateOperators"] for p in q.recentProgress)
+    expected = sql_rows(duckdb_over(data_dir("odd")), LATENCY_SQL)
+    assert_same_rows(spark_rows(monitors.read_latency(spark, f"{scratch}/out")), expected)
+    assert_same_rows(spark_rows(spark.table("latency_monitor")), expected)
 
 
 def test_integrity_monitor_equals_batch(spark, scratch):
