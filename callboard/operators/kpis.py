@@ -130,6 +130,22 @@ def supervisor_leaderboard(enriched: DataFrame) -> DataFrame:
                          F.col("supervisor_name").asc_nulls_first())
 
 
+def issue_adjusted_resolution(clean: DataFrame) -> DataFrame:
+    """Each agent's resolved interactions beside those expected from their mix of issue types.
+
+    An interaction is expected to be resolved as often as all of its issue type
+    are.  Only counts per agent and issue type are joined.
+    """
+    resolved = F.count_if(F.col("resolution") == F.lit(RESOLVED))
+    counts = clean.groupBy("agent_id", "issue_type").agg(F.count(F.lit(1)).alias("n"), resolved.alias("resolved"))
+    rates = counts.groupBy(F.col("issue_type").alias("of_type")).agg((F.sum("resolved") / F.sum("n")).alias("rate"))
+    expected = counts.join(maybe_broadcast(rates, fits_broadcast(rates)), F.col("issue_type").eqNullSafe(F.col("of_type")))
+    return expected.groupBy("agent_id").agg(
+        F.sum("n").alias("num_interactions"), F.sum("resolved").alias("resolved_interactions"),
+        F.sum(F.col("n") * F.col("rate")).alias("expected_resolved")) \
+        .withColumn("adjusted_ratio", F.try_divide("resolved_interactions", "expected_resolved"))
+
+
 def detailed_team_report(team_kpis_df: DataFrame, clean_supervisors: DataFrame,
                          broadcast_supervisors: bool | None = None) -> DataFrame:
     """Team KPIs with each team's supervisors (NULL columns when unsupervised).

@@ -6,13 +6,14 @@ Inputs hold one row per clean interaction; those with a ``team`` come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.functions.expressions import RESOLVED, utc_date, whole_seconds_between
 
 REPEAT_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 def repeat_contacts(interactions: DataFrame) -> DataFrame:
@@ -64,20 +65,55 @@ def team_daily_backlog(interactions: DataFrame) -> DataFrame:
     rows = interactions.where(F.col("start_time").isNotNull()).select(
         "team", utc_date("start_time").alias("opened"), utc_date("end_time").alias("closed"))
     stays = F.col("closed").isNull() | (F.col("closed") > F.col("opened"))
-    steps = F.array(F.struct(F.col("opened").alias("day"), stays.cast("int").alias("step")),
-                    F.struct(F.col("closed").alias("day"), (-stays.cast("int")).alias("step")))
+    steps = F.array(F.struct(F.col("opened").alias("day"), stays.cast("int").alias("step"), F.lit(True).alias("starts")),
+                    F.struct(F.col("closed").alias("day"), (-stays.cast("int")).alias("step"), F.lit(False).alias("starts")))
     changes = rows.select("team", F.explode(steps).alias("at")).where("at.day is not null") \
-        .groupBy("team", "at.day").agg(F.sum("at.step").alias("change"))
+        .groupBy("team", "at.day").agg(F.sum("at.step").alias("change"), F.max("at.starts").alias("starts"))
     by_day = Window.partitionBy("team").orderBy("day")
-    last = F.max("day").over(Window.partitionBy(F.lit(0)))
+    last = F.max(F.when(F.col("starts"), F.col("day"))).over(Window.partitionBy(F.lit(0)))
     until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last)
     open_days = changes.select("team", F.sum("change").over(by_day).alias("open_interactions"),
-                               "day", until.alias("until")).where("open_interactions > 0") \
+                               "day", F.least(until, last).alias("until")) \
+        .where("open_interactions > 0 and day <= until") \
         .select("team", F.explode(F.sequence("day", "until")).alias("day"), "open_interactions")
     return open_days.join(rows.select(F.col("opened").alias("day")).distinct(), "day", "left_semi") \
         .select("team", "day", "open_interactions")
 
 
+def agent_busy_time(clean: DataFrame) -> DataFrame:
+    """Per agent and day with a start: minutes with an interaction, with several at once, and their sum.
+
+    Interactions are cut at full hours.  Each hour of an agent is then judged by
+    itself, so a busy agent spreads over many tasks.  What runs on after the
+    last day with a start is left out first.
+    """
+    ran = clean.where("end_time > start_time")
+    start, end = F.unix_micros("start_time"), F.unix_micros("end_time")
+    last = ran.agg((F.floor(F.max(start) / _MICROS_PER_DAY) * _MICROS_PER_DAY + _MICROS_PER_DAY).alias("end")).first()["end"]
+    hours = F.sequence(F.floor(start / _MICROS_PER_HOUR), F.floor((F.least(end, F.lit(last)) - 1) / _MICROS_PER_HOUR))
+    pieces = ran.select("agent_id", start.alias("start"), end.alias("end"), F.explode(hours).alias("hour")).select(
+        "agent_id", "hour", F.greatest("start", F.col("hour") * _MICROS_PER_HOUR).alias("start"),
+        F.least("end", (F.col("hour") + 1) * _MICROS_PER_HOUR).alias("end"))
+    steps = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                    F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    instants = pieces.select("agent_id", "hour", F.explode(steps).alias("step")) \
+        .groupBy("agent_id", "hour", "step.at").agg(F.sum("step.change").alias("change"))
+    in_hour = Window.partitionBy("agent_id", "hour").orderBy("at")
+    spans = instants.select("agent_id", F.floor(F.col("hour") / 24).cast("int").alias("day_number"),
+                            F.sum("change").over(in_hour).alias("running"),
+                            (F.lead("at").over(in_hour) - F.col("at")).alias("span"))
+
+    def minutes(span: Column, name: str) -> Column:
+        return (F.coalesce(F.sum(span), F.lit(0)) / 6e7).alias(name)
+
+    days = ran.select(utc_date("start_time").alias("day")).distinct()
+    return spans.groupBy("agent_id", F.date_from_unix_date("day_number").alias("day")).agg(
+        minutes(F.when(F.col("running") > 0, F.col("span")), "busy_minutes"),
+        minutes(F.when(F.col("running") > 1, F.col("span")), "parallel_minutes"),
+        minutes(F.col("running") * F.col("span"), "handling_minutes")).join(days, "day", "left_semi") \
+        .select("agent_id", "day", "busy_minutes", "parallel_minutes", "handling_minutes")
+
+
 def team_peak_concurrency(interactions: DataFrame) -> DataFrame:
     """Per team and day with a start: the most interactions running at once, and when first.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions.expressions import utc_date
-from callboard.operators import approx, audits, cleaning, kpis, metrics, workload
+from callboard.operators import approx, audits, cleaning, kpis, metrics, roster, workload
 from callboard.operators.enrichment import enriched_interactions as _enrich
 from callboard.operators.enrichment import interactions_with_agents as _with_agents
 from callboard.operators.enrichment import with_team_and_supervisor
@@ -138,6 +138,22 @@ def kpi_reconciliation(spark, data_dir):
     return kpis.kpi_reconciliation(kpi_totals(spark, data_dir))
 
 
+def issue_adjusted_resolution(spark, data_dir):
+    return kpis.issue_adjusted_resolution(_clean(spark, data_dir))
+
+
+# -- roster ---------------------------------------------------------------
+
+def team_at_contact(spark, data_dir):
+    agents = _agents_raw(spark, data_dir)
+    return roster.team_at_contact(_clean(spark, data_dir), agents, cleaning.clean_agents(agents),
+                                  fits_broadcast(agents))
+
+
+def agent_id_repair(spark, data_dir):
+    return roster.agent_id_repair(_clean(spark, data_dir), _agents_raw(spark, data_dir))
+
+
 # -- audits ---------------------------------------------------------------
 
 def resolution_value_audit(spark, data_dir):
@@ -235,6 +251,10 @@ def agent_hourly_load(spark, data_dir):
     return workload.agent_hourly_load(_clean(spark, data_dir))
 
 
+def agent_busy_time(spark, data_dir):
+    return workload.agent_busy_time(_clean(spark, data_dir))
+
+
 def team_daily_backlog(spark, data_dir):
     return workload.team_daily_backlog(interactions_with_agents(spark, data_dir))
 

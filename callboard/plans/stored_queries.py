@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard import schemas
-from callboard.operators import cleaning, kpis
+from callboard.operators import cleaning, kpis, periods
 from callboard.operators.joins import fits_broadcast_all
 from callboard.operators.validation import validate_interaction_lines
 from callboard.plans import incremental
-from callboard.plans.queries import enriched, kpi_totals
+from callboard.plans.queries import enriched, interactions_with_agents, kpi_totals
 from callboard.plans.team_report import export_detailed_team_report
 from callboard.session import new_run_dir
 from callboard.sources import storage
@@ -137,6 +137,13 @@ def interaction_upsert(spark: SparkSession, data_dir: str, deliveries: int = 4)
     return table.read()
 
 
+def team_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and handling times per team, week and month, from stored daily summaries."""
+    path = new_run_dir(spark, "team_period_report") + "/summaries"
+    periods.store_summaries(periods.daily_summaries(interactions_with_agents(spark, data_dir)), path)
+    return periods.team_period_report(periods.read_summaries(spark, path))
+
+
 def enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the enriched table from the first half of the landing batches,
     then append the later batches, adding only interaction ids not yet stored."""

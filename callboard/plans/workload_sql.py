@@ -52,3 +52,41 @@ SELECT DISTINCT c.interaction_id, c.agent_id, c.end_time, s.published_at
 FROM clean_interactions c JOIN shown s USING (interaction_id)
 WHERE NOT EXISTS (SELECT 1 FROM shown o WHERE o.interaction_id = c.interaction_id
     AND o.agent_id = c.agent_id AND o.end_time IS NOT DISTINCT FROM c.end_time)"""
+
+AGENT_BUSY_TIME_SQL = _WITH_ALL + """
+, ran AS (SELECT agent_id, epoch_us(start_time) AS s, epoch_us(end_time) AS e FROM clean_interactions
+          WHERE end_time > start_time)
+, days AS (SELECT DISTINCT s // 86400000000 AS day FROM ran)
+, parts AS (SELECT agent_id, day, greatest(s, day * 86400000000) AS s, least(e, (day + 1) * 86400000000) AS e
+            FROM ran JOIN days ON s < (day + 1) * 86400000000 AND e > day * 86400000000)
+, edges AS (SELECT agent_id, day, s AS moment, 1 AS step FROM parts UNION ALL SELECT agent_id, day, e, -1 FROM parts)
+, spans AS (SELECT agent_id, day, sum(sum(step)) OVER w AS running, lead(moment) OVER w - moment AS span
+            FROM edges GROUP BY agent_id, day, moment WINDOW w AS (PARTITION BY agent_id, day ORDER BY moment))
+SELECT agent_id, DATE '1970-01-01' + CAST(day AS INTEGER), coalesce(sum(span) FILTER (running > 0), 0) / 6e7,
+    coalesce(sum(span) FILTER (running > 1), 0) / 6e7, sum(running * span) / 6e7
+FROM spans GROUP BY agent_id, day"""
+
+ISSUE_ADJUSTED_RESOLUTION_SQL = _WITH_ALL + """
+, rated AS (SELECT agent_id, CAST(coalesce(resolution = 'Resolved', false) AS INTEGER) AS resolved,
+              avg(CAST(coalesce(resolution = 'Resolved', false) AS INTEGER)) OVER (PARTITION BY issue_type) AS rate
+            FROM clean_interactions)
+SELECT agent_id, count(*), sum(resolved), sum(rate), CASE WHEN sum(rate) > 0 THEN sum(resolved) / sum(rate) END
+FROM rated GROUP BY agent_id"""
+
+TEAM_AT_CONTACT_SQL = _WITH_ALL + """
+, held AS (SELECT i.interaction_id, a.team FROM clean_interactions i JOIN agents a
+             ON i.agent_id = a.agent_id AND i.start_time IS NOT NULL AND (a.hire_date IS NULL OR a.hire_date <= i.start_time)
+           QUALIFY row_number() OVER (PARTITION BY i.interaction_id ORDER BY a.hire_date DESC NULLS LAST,
+                                      a.name NULLS LAST, a.team NULLS LAST) = 1)
+SELECT i.interaction_id, i.agent_id, i.start_time, h.team, a.team
+FROM clean_interactions i LEFT JOIN held h USING (interaction_id) LEFT JOIN agents_one a ON a.agent_id = i.agent_id"""
+
+AGENT_ID_REPAIR_SQL = _WITH_ALL + r"""
+, roster AS (SELECT DISTINCT agent_id, upper(trim(agent_id, E' \t\r\n')) AS plain FROM agents)
+, typed AS (SELECT agent_id, upper(trim(agent_id, E' \t\r\n')) AS plain, count(*) AS interactions
+            FROM clean_interactions WHERE agent_id NOT IN (SELECT agent_id FROM roster) GROUP BY agent_id)
+, pairs AS (SELECT t.agent_id, r.agent_id AS meant, levenshtein(t.plain, r.plain) AS distance
+            FROM typed t JOIN roster r ON levenshtein(t.plain, r.plain) <= 1
+            QUALIFY distance = min(distance) OVER (PARTITION BY t.agent_id))
+SELECT t.agent_id, t.interactions, min(distance), count(meant), CASE WHEN count(meant) = 1 THEN min(meant) END
+FROM typed t LEFT JOIN pairs p USING (agent_id) GROUP BY ALL"""

@@ -8,7 +8,6 @@ setting (tests, a laptop) gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,11 +69,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    path = f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder name under the checkpoint root for one run of ``job``; Spark creates it on writing."""
+    return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"

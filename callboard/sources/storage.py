@@ -21,6 +21,7 @@ min/max statistics can skip.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,5 +154,21 @@ def save_catalog_table(df: DataFrame, name: str, path: str, fmt: str = DEFAULT_F
     df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
 
 
+def replace_catalog_table(df: DataFrame, name: str, root: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Publish ``df`` as catalog table ``name`` in one step, while others read it.
+
+    The rows are written to a new folder under ``root``, and only then the table
+    is pointed there.  If writing fails, the table keeps its rows and the error
+    is raised.  A reader that began before goes on with the rows it began with.
+    """
+    spark, path = df.sparkSession, f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, fmt, df.schema)
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)

@@ -11,7 +11,11 @@ REPORTS = {"repeat_contacts": workload_sql.REPEAT_CONTACTS_SQL,
            "team_daily_backlog": workload_sql.TEAM_DAILY_BACKLOG_SQL,
            "team_peak_concurrency": workload_sql.TEAM_PEAK_CONCURRENCY_SQL,
            "customer_cases": workload_sql.CUSTOMER_CASES_SQL,
-           "stale_publications": workload_sql.STALE_PUBLICATIONS_SQL}
+           "stale_publications": workload_sql.STALE_PUBLICATIONS_SQL,
+           "agent_busy_time": workload_sql.AGENT_BUSY_TIME_SQL,
+           "issue_adjusted_resolution": workload_sql.ISSUE_ADJUSTED_RESOLUTION_SQL,
+           "team_at_contact": workload_sql.TEAM_AT_CONTACT_SQL,
+           "agent_id_repair": workload_sql.AGENT_ID_REPAIR_SQL}
 
 
 @pytest.mark.parametrize("name", REPORTS)
