@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callboard.llm.text import free_name, read_corpus, word_count
+from callboard.operators.joins import fits_broadcast, maybe_broadcast
 from callboard.session import checkpoint_root
 
 MAX_EPOCHS = 3.0
 SEED = 20_250_301
 #: Slices of each source; a share is missed by less than the smallest slice left out.
 SLICES = 4096
+#: The plan is sent to all tasks for up to so many sources, each of which takes up to 8 KB.
+BROADCAST_SOURCES = 10_000
 
 
 def cycling_weights(sources: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -80,8 +83,9 @@ def mixing_plan(docs: DataFrame, source_col: str = "source", text_col: str = "te
         F.sum("size").alias("source_size"),
         F.sort_array(F.collect_list(F.struct("slice", "size"))).alias("slices")).checkpoint()
     weights = weigh(sources.select("source")).withColumnRenamed("source", "weighed")
-    targets = water_filled(sources.join(weights, F.col("source").eqNullSafe(F.col("weighed"))),
-                           share, max_epochs)
+    sizes = sources.select("source", "source_size").join(weights, F.col("source").eqNullSafe(F.col("weighed")))
+    targets = water_filled(sizes, share, max_epochs).join(
+        sources.select(F.col("source").alias("sliced"), "slices"), F.col("source").eqNullSafe(F.col("sliced")))
     rate = F.round(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), 9)
     epochs = F.coalesce(F.floor(rate), F.lit(0)).cast("int")
 
@@ -102,7 +106,8 @@ def with_copies(docs: DataFrame, into: str = "mix", source_col: str = "source",
     """Add column ``into``: a struct of ``copies``, the document's in the mix, and its source's plan."""
     plan = mixing_plan(docs, source_col, text_col, key_cols, seed=seed, **options)
     name = free_name(docs.columns, "plan_of_source")
-    plan = plan.select(F.struct("*").alias(name))
+    small = fits_broadcast(plan.select("source"), max_rows=BROADCAST_SOURCES)
+    plan = maybe_broadcast(plan.select(F.struct("*").alias(name)), small)
     joined = docs.join(plan, F.col(source_col).eqNullSafe(F.col(f"{name}.source")))
     more = F.array_contains(F.col(f"{name}.extra_slices"), slice_of(list(key_cols), seed)).cast("int")
     mix = F.struct((F.col(f"{name}.epochs") + more).alias("copies"),

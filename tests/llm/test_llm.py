@@ -74,6 +74,23 @@ def test_personal_data_finds_the_spans_of_plain_patterns(spark, folder):
     assert "iban:8:35" in {s for r in rows for s in r.spans.split(",")}
 
 
+def test_masks_and_masked_speech_grow_with_the_text(spark):
+    # Made-up addresses and turns, enough for several blocks.
+    text = "".join(f"mail a{i}@example.com, account DE89 3704 0044 0532 0130 00 or é. " for i in range(700))
+    row = personal_data.mask_personal_data(documents(spark, [text])).first()
+    assert row.text == "mail <EMAIL>, account <IBAN> or é. " * 700
+    turns = [(1, i, "user" if i % 3 else "assistant", f"é<|{i}") for i in range(1500)]
+    formatted = chat_format.format_conversations(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    row = chat_format.conversation_digests(formatted).first()
+    assert row.loss_sha256 == sha("".join(t[3] for t in turns if t[2] == "assistant")) and row.n_turns == 1500
+
+
+def test_mixing_does_not_move_texts(spark, folder):
+    plan = mixing.with_copies(documents(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+
+
 def test_masking_leaves_clean_texts_and_hides_the_rest(spark):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(spark)).collect()}
     assert masked[0] is None and masked[5] == SENTENCE
