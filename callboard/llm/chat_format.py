@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.llm.text import let
+from callboard.llm.text import cut_out, folded_list, let
 
 TURN, TEXT, MORE, END = "<|turn|>", "<|text|>", "<|more|>", "<|end|>\n"
 
@@ -60,16 +60,11 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         return F.transform(all_turns, piece)
 
     def spans(parts: Column) -> Column:
-        empty = F.expr("cast(array() as array<struct<start:int,length:int>>)")
-
-        def add(acc: Column, p: Column) -> Column:
+        def add(acc: Column, p: Column) -> tuple[dict[str, Column], Column, Column]:
             start = acc["at"] + F.char_length(p["before"])
             length = F.char_length(p["text"])
-            span = F.array(F.struct(start.alias("start"), length.alias("length")))
-            return F.struct((start + length).alias("at"),
-                            F.when(p["learned"], F.concat(acc["spans"], span))
-                            .otherwise(acc["spans"]).alias("spans"))
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
+            return {"at": start + length}, p["learned"], F.struct(start.alias("start"), length.alias("length"))
+        return folded_list(parts, {"at": F.lit(0)}, "struct<start:int,length:int>", add)
 
     result = let(let(F.col("turns"), pieces), lambda parts: F.struct(
         F.concat(F.array_join(F.transform(parts, lambda p: F.concat(p["before"], p["text"])), ""),
@@ -94,8 +89,7 @@ def turns_read_back(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the mask, unescaped, in order."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescaped(
-        F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    return F.array_join(F.transform(cut_out(formatted, loss_spans), unescaped), "")
 
 
 def conversation_digests(formatted: DataFrame, conv_col: str = "conv_id") -> DataFrame:

@@ -21,7 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.llm.text import let, read_corpus, whole_text
+from callboard.llm.text import cut_out, folded_list, let, read_corpus, whole_text
 
 KEEP_FROM = 0.5
 CONTEXT_CHARS = 40
@@ -150,23 +150,20 @@ def spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
             helps = near.rlike("(?<![a-z])(?:" + "|".join(kind.context) + ")")
             return F.least(F.lit(1.0), F.lit(kind.score) + F.when(helps, CONTEXT_BONUS).otherwise(0.0))
 
-        def add(acc: Column, x: Column) -> Column:
+        def add(acc: Column, x: Column) -> tuple[dict[str, Column], Column, Column]:
             start = acc["at"] + x["gap"]
             end = start + x["length"]
             span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                             F.lit(kind.name).alias("kind"), x["score"].alias("score"))
             keep = x["ok"] if kind.certain else x["ok"] & (x["score"] >= KEEP_FROM)
             if kind.ahead:
-                last = F.get(acc["found"], F.size(acc["found"]) - 1)
-                keep = keep & (start >= F.coalesce(last["end"], F.lit(0)))
-            found = F.when(keep, F.concat(acc["found"], F.array(span).cast(f"array<{SPAN}>"))) \
-                .otherwise(acc["found"])
+                keep = keep & (start >= acc["free_from"])
             at = start + kind.ahead if kind.ahead else end
-            return F.struct(at.alias("at"), found.alias("found"))
+            return {"at": at, "free_from": F.when(keep, end).otherwise(acc["free_from"])}, keep, span
 
-        folded = F.aggregate(let(F.split(text, kind.pattern, -1), steps),
-                             F.struct(F.lit(0).alias("at"), none.alias("found")), add)
-        return F.when(F.size(hits) == 0, none).otherwise(folded["found"])
+        found = folded_list(let(F.split(text, kind.pattern, -1), steps),
+                            {"at": F.lit(0), "free_from": F.lit(0)}, SPAN, add)
+        return F.when(F.size(hits) == 0, none).otherwise(found)
 
     search = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.ahead else 0)), located)
     if not kind.hint:
@@ -187,16 +184,17 @@ def with_personal_data(docs: DataFrame, text_col: str = "text", into: str = "per
 
 def masked_text(text: Column, spans: Column) -> Column:
     """The text with ``<KIND>`` in place of each span; overlapping spans share the first's mark."""
-    def replace(acc: Column, s: Column) -> Column:
-        kept = F.substr(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        mark = F.when(s["start"] >= acc["at"], F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))) \
-            .otherwise("")
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.concat(acc["parts"], F.array(F.concat(kept, mark))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    return F.aggregate(spans, start, replace,
-                       lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substr(text, acc["at"] + 1)))
+    def add(acc: Column, s: Column) -> tuple[dict[str, Column], Column, Column]:
+        kept = F.struct(acc["at"].alias("start"), (s["start"] - acc["at"]).alias("length"), s["kind"].alias("kind"))
+        return {"at": F.greatest(acc["at"], s["end"])}, s["start"] >= acc["at"], kept
+
+    def joined(kept: Column) -> Column:
+        """The pieces between spans, each with the mark of the span after it."""
+        marked = F.transform(F.arrays_zip(cut_out(text, kept).alias("piece"), kept.alias("before")), lambda x: F.concat(
+            x["piece"], F.lit("<"), F.upper(x["before"]["kind"]), F.lit(">")))
+        return F.concat(F.array_join(marked, ""), F.substr(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1))
+
+    return let(folded_list(spans, {"at": F.lit(0)}, "struct<start:int,length:int,kind:string>", add), joined)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
