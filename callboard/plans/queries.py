@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions.expressions import utc_date
-from callboard.operators import approx, audits, cleaning, kpis, metrics, roster, workload
+from callboard.operators import approx, audits, cleaning, forecast, kpis, metrics, roster, workload
 from callboard.operators.enrichment import enriched_interactions as _enrich
 from callboard.operators.enrichment import interactions_with_agents as _with_agents
 from callboard.operators.enrichment import with_team_and_supervisor
 from callboard.operators.joins import fits_broadcast
+from callboard.session import checkpoint_root
 from callboard.sources.tables import read_inputs, read_table
 
 
@@ -265,3 +266,9 @@ def team_peak_concurrency(spark, data_dir):
 
 def customer_cases(spark, data_dir):
     return workload.customer_cases(interactions_with_agents(spark, data_dir))
+
+
+def contact_volume_forecast(spark, data_dir):
+    checkpoint_root(spark)
+    counts = forecast.hourly_contacts(interactions_with_agents(spark, data_dir)).checkpoint()
+    return forecast.contact_volume_forecast(counts)

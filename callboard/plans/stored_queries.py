@@ -7,6 +7,8 @@ from what it stored, so the write is part of what the result shows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from callboard import schemas
 from callboard.operators import cleaning, kpis, periods
 from callboard.operators.joins import fits_broadcast_all
 from callboard.operators.validation import validate_interaction_lines
-from callboard.plans import incremental
+from callboard.plans import history, incremental
 from callboard.plans.queries import enriched, interactions_with_agents, kpi_totals
 from callboard.plans.team_report import export_detailed_team_report
 from callboard.session import new_run_dir
@@ -123,20 +125,31 @@ def interaction_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select(*cols).unionByName(bad.select(*cols))
 
 
+def _deliveries(rows: DataFrame, number: int) -> Iterator[tuple[int, DataFrame]]:
+    """The landing batches, some at a time and in order, each part with its first batch id."""
+    first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is not None:
+        step = (last - first) // number + 1
+        for start in range(first, last + 1, step):
+            yield start, rows.where(F.col("batch_id").between(start, start + step - 1))
+
+
 def interaction_upsert(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
     """Merge the landing batches, some at a time and in order, into a keyed table."""
     table = incremental.interaction_table(spark, new_run_dir(spark, "interaction_upsert") + "/interactions")
-    rows = read_table(spark, data_dir, "interactions")
-    first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if first is None:
-        return rows
-    step = (last - first) // deliveries + 1
-    for start in range(first, last + 1, step):
-        part = rows.where(F.col("batch_id").between(start, start + step - 1))
+    for start, part in _deliveries(read_table(spark, data_dir, "interactions"), deliveries):
         incremental.merge_interactions(table, part, start).unpersist()
     return table.read()
 
 
+def interaction_history(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Every version of each interaction with its period of validity, from a stored history that grows by batches."""
+    table = history.history_table(spark, new_run_dir(spark, "interaction_history") + "/history")
+    for start, part in _deliveries(read_table(spark, data_dir, "interactions"), deliveries):
+        history.add_to_history(table, part, start)
+    return history.read_history(table)
+
+
 def team_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and handling times per team, week and month, from stored daily summaries."""
     path = new_run_dir(spark, "team_period_report") + "/summaries"

@@ -58,3 +58,21 @@ clean_interactions AS (
 LIVE_AGENT_DASHBOARD_SQL = AGENT_KPIS_SQL
 LIVE_TEAM_DASHBOARD_SQL = TEAM_KPIS_SQL
 
+# Plainly: the version that cleaning keeps at each landing instant, and where it changes.
+INTERACTION_HISTORY_SQL = """
+WITH landed AS (SELECT * FROM interactions WHERE interaction_id IS NOT NULL AND agent_id IS NOT NULL),
+instants AS (SELECT DISTINCT interaction_id, ingested_at AS instant FROM landed),
+valid AS (
+  SELECT i.instant, l.* EXCLUDE (batch_id, ingested_at),
+         row(agent_id, customer_id, start_time, end_time, issue_type, resolution) AS version
+  FROM instants i JOIN landed l ON l.interaction_id = i.interaction_id AND l.ingested_at <= i.instant
+  QUALIFY row_number() OVER (
+    PARTITION BY i.interaction_id, i.instant
+    ORDER BY end_time DESC NULLS LAST, start_time DESC NULLS LAST, agent_id ASC NULLS LAST, customer_id ASC NULLS LAST,
+             issue_type ASC NULLS LAST, resolution ASC NULLS LAST) = 1),
+changed AS (
+  SELECT * FROM valid WINDOW w AS (PARTITION BY interaction_id ORDER BY instant)
+  QUALIFY row_number() OVER w = 1 OR version IS DISTINCT FROM lag(version) OVER w)
+SELECT interaction_id, instant, lead(instant) OVER (PARTITION BY interaction_id ORDER BY instant), agent_id, customer_id,
+       start_time, end_time, issue_type, resolution
+FROM changed"""
