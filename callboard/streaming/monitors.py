@@ -35,15 +35,13 @@ def land_by_batch(rows: DataFrame, store_path: str, epoch_id: int) -> list[int]:
     """Store the rows of a micro-batch by landing batch, and name the batches it touched.
 
     Each epoch writes its own sub-folders, so a replayed epoch replaces
-    exactly what it wrote before.
+    exactly what it wrote before.  Rows are gathered by landing batch first, so
+    the number of files follows the batches and not the tasks.
     """
-    rows = rows.persist()
-    (rows.withColumn("epoch", F.lit(epoch_id).cast("long"))
+    (rows.withColumn("epoch", F.lit(epoch_id).cast("long")).hint("rebalance", "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "epoch").parquet(store_path))
-    touched = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
-    rows.unpersist()
-    return touched
+    return sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
 
 
 def read_batches(spark: SparkSession, store_path: str, schema: StructType, batches: list[int]) -> DataFrame:
@@ -119,21 +117,21 @@ class IntegrityRecompute:
         touched = land_by_batch(batch.select(*schemas.INTERACTION_ALL_COLUMNS), self.store_path, epoch_id)
         if touched:
             stored = read_batches(self.spark, self.store_path, schemas.INTERACTIONS_SCHEMA, touched)
-            result = data_integrity(stored, self.clean_agents, self.broadcast_agents)
-            (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.result_path))
+            integrity_table(self.spark, self.result_path).write(
+                data_integrity(stored, self.clean_agents, self.broadcast_agents), epoch_id)
             self.refresh_view()
 
     def refresh_view(self) -> None:
         read_integrity(self.spark, self.result_path).createOrReplaceTempView(self.view_name)
 
 
-INTEGRITY_SCHEMA = "raw_rows BIGINT, complete_pct DOUBLE, consistent_pct DOUBLE, batch_id BIGINT"
+def integrity_table(spark: SparkSession, result_path: str) -> LayeredTable:
+    return LayeredTable(spark, result_path, schemas.INTEGRITY_SCHEMA, ["batch_id"])
 
 
 def read_integrity(spark: SparkSession, result_path: str) -> DataFrame:
-    return (spark.read.schema(INTEGRITY_SCHEMA).parquet(result_path)
-            .select("batch_id", "raw_rows", "complete_pct", "consistent_pct"))
+    """The latest figures of an integrity monitor."""
+    return integrity_table(spark, result_path).read()
 
 
 def start_integrity_monitor(spark: SparkSession, raw_path: str, clean_agents: DataFrame,

@@ -1,5 +1,6 @@
 """Streaming jobs end equal to their batch counterparts, across restarts."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -154,3 +155,19 @@ def test_integrity_monitor_equals_batch(spark, scratch):
     q.awaitTermination()
     assert_same_rows(spark_rows(monitors.read_integrity(spark, f"{scratch}/result")),
                      spark_rows(data_integrity(raw, roster)))
+
+
+def test_integrity_monitor_keeps_few_files(spark, scratch):
+    # Made-up rows: each of 8 files has rows of all 5 landing batches.
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in schemas.INTERACTIONS_SCHEMA.fields}
+    columns |= {"interaction_id": F.format_string("IX-%012d", "id"), "batch_id": F.col("id") % 5,
+                "ingested_at": F.timestamp_seconds(F.col("id"))}
+    rows = spark.range(4000).select(*[c.alias(name) for name, c in columns.items()])
+    rows.repartition(8).write.parquet(f"{scratch}/raw")
+    roster = spark.createDataFrame([], schemas.AGENTS_SCHEMA)
+    monitors.start_integrity_monitor(spark, f"{scratch}/raw", roster, f"{scratch}/store", f"{scratch}/result",
+                                     f"{scratch}/ck", available_now=True).awaitTermination()
+    assert len(glob.glob(f"{scratch}/store/batch_id=*/epoch=0/*.parquet")) == 5
+    assert len(glob.glob(f"{scratch}/result/**/*.parquet", recursive=True)) == 1
+    found = monitors.read_integrity(spark, f"{scratch}/result").select("batch_id", "raw_rows").collect()
+    assert sorted(map(tuple, found)) == [(b, 800) for b in range(5)]
