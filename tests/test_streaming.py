@@ -171,3 +171,17 @@ def test_integrity_monitor_keeps_few_files(spark, scratch):
     assert len(glob.glob(f"{scratch}/result/**/*.parquet", recursive=True)) == 1
     found = monitors.read_integrity(spark, f"{scratch}/result").select("batch_id", "raw_rows").collect()
     assert sorted(map(tuple, found)) == [(b, 800) for b in range(5)]
+
+
+def test_latency_monitor_keeps_few_files(spark, scratch):
+    # Made-up log: each of 8 files has rows of all 5 landing batches.
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in schemas.PUBLISH_LOG_SCHEMA.fields}
+    columns |= {"interaction_id": F.format_string("IX-%012d", "id"), "batch_id": F.col("id") % 5,
+                "ingested_at": F.timestamp_seconds(F.col("id")), "published_at": F.timestamp_seconds(F.col("id") + 60)}
+    rows = spark.range(4000).select(*[c.alias(name) for name, c in columns.items()])
+    rows.repartition(8).write.parquet(f"{scratch}/log")
+    monitors.start_latency_monitor(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/result",
+                                   f"{scratch}/ck", available_now=True).awaitTermination()
+    assert len(glob.glob(f"{scratch}/store/batch_id=*/epoch=0/*.parquet")) == 5
+    found = monitors.read_latency(spark, f"{scratch}/result").select("published_rows", "avg_freshness_s").collect()
+    assert [tuple(r) for r in found] == [(4000, 60.0)]
