@@ -31,23 +31,28 @@ INTEGRITY_REFRESH = "5 minutes"
 LATENCY_REFRESH = "10 seconds"
 
 
-def land_by_batch(rows: DataFrame, store_path: str, epoch_id: int) -> list[int]:
-    """Store the rows of a micro-batch by landing batch, and name the batches it touched.
+def land_by_batch(rows: DataFrame, store_path: str, epoch_id: int, per_folder: int = 1) -> list[int]:
+    """Store the rows of a micro-batch by landing batch, and name the folders it touched.
 
-    Each epoch writes its own sub-folders, so a replayed epoch replaces
-    exactly what it wrote before.  Rows are gathered by landing batch first, so
-    the number of files follows the batches and not the tasks.
+    A folder holds ``per_folder`` successive landing batches and is named after
+    the first.  Each epoch writes its own sub-folders, so a replayed epoch
+    replaces exactly what it wrote before.  Rows are gathered by folder first,
+    so the number of files follows the folders and not the tasks.
     """
-    (rows.withColumn("epoch", F.lit(epoch_id).cast("long")).hint("rebalance", "batch_id")
+    place = F.pmod("batch_id", F.lit(per_folder).cast("long"))
+    placed = rows.withColumn("place", place).withColumn("batch_id", F.col("batch_id") - F.col("place"))
+    (placed.withColumn("epoch", F.lit(epoch_id).cast("long")).hint("rebalance", "batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "epoch").parquet(store_path))
-    return sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
+    return sorted(r["batch_id"] for r in placed.select("batch_id").distinct().collect())
 
 
-def read_batches(spark: SparkSession, store_path: str, schema: StructType, batches: list[int]) -> DataFrame:
-    """All rows that landed in these batches."""
-    return (spark.read.schema(schemas.with_fields(schema, epoch=LongType())).option("basePath", store_path)
-            .parquet(*[f"{store_path}/batch_id={b}" for b in batches]).select(*schema.names))
+def read_batches(spark: SparkSession, store_path: str, schema: StructType, folders: list[int]) -> DataFrame:
+    """All rows that landed in these folders."""
+    stored = spark.read.schema(schemas.with_fields(schema, place=LongType(), epoch=LongType())) \
+        .option("basePath", store_path).parquet(*[f"{store_path}/batch_id={b}" for b in folders])
+    # Rows stored without a place lie in a folder of their own landing batch.
+    return stored.withColumn("batch_id", F.col("batch_id") + F.coalesce("place", F.lit(0))).select(*schema.names)
 
 
 def latency_sums(log: DataFrame) -> DataFrame:
@@ -81,15 +86,20 @@ def read_latency(spark: SparkSession, result_path: str) -> DataFrame:
 def start_latency_monitor(spark: SparkSession, log_path: str, store_path: str, result_path: str,
                           checkpoint_path: str, view_name: str = "latency_monitor",
                           available_now: bool = False, refresh: str = LATENCY_REFRESH,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep latency and freshness per team current as the publication log streams in."""
+                          max_files_per_trigger: int | None = None, batches_per_folder: int = 1) -> StreamingQuery:
+    """Keep latency and freshness per team current as the publication log streams in.
+
+    A refresh writes a file for each folder it touches and reads these folders
+    whole.  To catch up on a long log, whose refreshes span many landing
+    batches, keep several ``batches_per_folder``.  A store keeps its number for good.
+    """
     reader = spark.readStream.schema(schemas.PUBLISH_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sums = LayeredTable(spark, result_path, schemas.LATENCY_SUMS_SCHEMA, ["batch_id", "team"])
 
     def recompute(batch: DataFrame, epoch_id: int) -> None:
-        touched = land_by_batch(batch, store_path, epoch_id)
+        touched = land_by_batch(batch, store_path, epoch_id, batches_per_folder)
         if touched:
             sums.write(latency_sums(read_batches(spark, store_path, schemas.PUBLISH_LOG_SCHEMA, touched)), epoch_id)
             read_latency(spark, result_path).createOrReplaceTempView(view_name)

@@ -185,3 +185,20 @@ def test_latency_monitor_keeps_few_files(spark, scratch):
     assert len(glob.glob(f"{scratch}/store/batch_id=*/epoch=0/*.parquet")) == 5
     found = monitors.read_latency(spark, f"{scratch}/result").select("published_rows", "avg_freshness_s").collect()
     assert [tuple(r) for r in found] == [(4000, 60.0)]
+
+
+def test_latency_monitor_keeps_several_landing_batches_per_folder(spark, scratch):
+    # Made-up log: 60 landing batches; the second file repeats rows of the first and adds others to its last batches.
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in schemas.PUBLISH_LOG_SCHEMA.fields}
+    columns |= {"interaction_id": F.format_string("IX-%012d", "id"), "batch_id": F.floor(F.col("id") / 10),
+                "ingested_at": F.timestamp_seconds(F.col("id")), "published_at": F.timestamp_seconds(F.col("id") + 60)}
+    for start, end in ((0, 355), (300, 600)):
+        rows = spark.range(start, end).select(*[c.alias(name) for name, c in columns.items()])
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        monitors.start_latency_monitor(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/result", f"{scratch}/ck",
+                                       available_now=True, batches_per_folder=24).awaitTermination()
+    files = glob.glob(f"{scratch}/store/batch_id=*/epoch=*/*.parquet")
+    assert sorted(f.split("/")[-3:-1] for f in files) == [
+        ["batch_id=0", "epoch=0"], ["batch_id=24", "epoch=0"], ["batch_id=24", "epoch=1"], ["batch_id=48", "epoch=1"]]
+    found = monitors.read_latency(spark, f"{scratch}/result").select("published_rows", "avg_freshness_s").collect()
+    assert [tuple(r) for r in found] == [(600, 60.0)]
