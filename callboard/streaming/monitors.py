@@ -1,8 +1,8 @@
 """Live dashboard-health monitors.
 
 Both judge a landing batch on all of its rows.  Every micro-batch lands its
-rows in a durable store, partitioned by ``batch_id``, and computes anew only
-the landing batches that it touched, reading just those partitions.  Rows
+rows in a durable store, in folders of one or more landing batches, and
+computes anew only the folders that it touched, reading just those.  Rows
 arrive roughly in landing order, so a refresh costs the size of the current
 hour or two, not of the history, and the streams keep no state.
 
@@ -115,16 +115,18 @@ class IntegrityRecompute:
     """``foreachBatch`` target of :func:`start_integrity_monitor`."""
 
     def __init__(self, spark: SparkSession, clean_agents: DataFrame, store_path: str,
-                 result_path: str, view_name: str, broadcast_agents: bool = True):
+                 result_path: str, view_name: str, broadcast_agents: bool = True, batches_per_folder: int = 1):
         self.spark = spark
         self.clean_agents = clean_agents
         self.store_path = store_path.rstrip("/")
         self.result_path = result_path.rstrip("/")
         self.view_name = view_name
         self.broadcast_agents = broadcast_agents
+        self.batches_per_folder = batches_per_folder
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        touched = land_by_batch(batch.select(*schemas.INTERACTION_ALL_COLUMNS), self.store_path, epoch_id)
+        touched = land_by_batch(batch.select(*schemas.INTERACTION_ALL_COLUMNS), self.store_path, epoch_id,
+                                self.batches_per_folder)
         if touched:
             stored = read_batches(self.spark, self.store_path, schemas.INTERACTIONS_SCHEMA, touched)
             integrity_table(self.spark, self.result_path).write(
@@ -148,8 +150,11 @@ def start_integrity_monitor(spark: SparkSession, raw_path: str, clean_agents: Da
                             store_path: str, result_path: str, checkpoint_path: str,
                             view_name: str = "batch_integrity", available_now: bool = False,
                             refresh: str = INTEGRITY_REFRESH, broadcast_agents: bool | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-landing-batch integrity current as raw rows stream in."""
+                            max_files_per_trigger: int | None = None, batches_per_folder: int = 1) -> StreamingQuery:
+    """Keep per-landing-batch integrity current as raw rows stream in.
+
+    ``batches_per_folder`` is that of :func:`start_latency_monitor`.
+    """
     if broadcast_agents is None:
         broadcast_agents = fits_broadcast(clean_agents)
     reader = spark.readStream.schema(schemas.INTERACTIONS_SCHEMA)
@@ -157,7 +162,7 @@ def start_integrity_monitor(spark: SparkSession, raw_path: str, clean_agents: Da
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(raw_path)
     target = IntegrityRecompute(spark, clean_agents, store_path, result_path, view_name,
-                                broadcast_agents)
+                                broadcast_agents, batches_per_folder)
     writer = raw.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(target)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime=refresh)
